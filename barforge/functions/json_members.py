@@ -60,3 +60,15 @@ def absent_or_null(v: Column, path: str) -> Column:
 def get(v: Column, path: str, type_name: str) -> Column:
     """The member cast to a Spark type, NULL when absent, null or not castable."""
     return F.try_variant_get(v, path, type_name)
+
+
+def keep_rows(df, struct_col: str, predicate, keep: list[str]):
+    """Rows whose computed struct ``struct_col`` satisfies ``predicate``, with ``keep``
+    columns and the struct's fields as columns.
+
+    Spark pushes a filter below the projection that computed its input and inlines the
+    expression there, which would parse the JSON text once per reference. Selecting
+    rows through ``inline(filter(array(struct)))`` evaluates the struct once per row.
+    """
+    picked = F.filter(F.array(F.struct(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))), predicate)
+    return df.select(F.inline(picked))

@@ -87,3 +87,35 @@ def with_key_totals(
     data = _bucketed(df, order, unit)
     buckets = _bucket_table(data, keys, order, None, dict(totals))
     return _join_buckets(data, buckets, keys).drop(_BUCKET)
+
+
+def running_max_before(
+    df: DataFrame,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows strictly before each row in the
+    global ``order`` (NULL for the first row). ``order`` must be unique per row.
+
+    A global running aggregate would run in one task. Instead the rows are range
+    partitioned on ``order`` (balanced by sampling, so no bucket is hot), the running
+    max is taken within each range, and the maximum of all earlier ranges (one small
+    row per range) is joined back.
+    """
+    from barforge.session import materialize
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    per_range = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
+    # One row per range partition: a bounded table, windowed and broadcast whole.
+    earlier = per_range.select(
+        "_range",
+        F.max("_range_max").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(within))
+    joined = local.join(F.broadcast(earlier), "_range")
+    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_range", "_local", "_before")

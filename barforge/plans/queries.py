@@ -7,8 +7,14 @@ files, and returns a lazy DataFrame with the documented columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barforge.operators import bars
+from barforge import schemas
+from barforge.operators import audits, bars, dedup, labels, monitoring, rollups, volume
+from barforge.operators import klines as klines_ops
+from barforge.sources import frames as frames_src
+from barforge.sources import klines as klines_src
+from barforge.sources import records as records_src
 from barforge.sources.tables import read_table
 
 
@@ -21,3 +27,194 @@ def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
 def minute_trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute bars per symbol from stored trades, without the per-symbol measures."""
     return bars.minute_trade_bars(read_table(spark, folder, "trades"))
+
+
+# Default backfill window: the week before 2025-11-17 00:00 UTC, in epoch ms.
+BACKFILL_START_MS = 1762732800000
+BACKFILL_END_MS = 1763337600000
+
+
+def decode_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kline element of every kline page, typed, repeats kept."""
+    return klines_src.decode_klines(read_table(spark, folder, "kline_pages"))
+
+
+def scan_kline_range(
+    spark: SparkSession,
+    folder: str,
+    symbols: list[str] | None = None,
+    start_ms: int = BACKFILL_START_MS,
+    end_ms: int = BACKFILL_END_MS,
+) -> DataFrame:
+    """One complete kline per symbol and minute within ``[start_ms, end_ms)``, latest fetch wins."""
+    return klines_src.scan_kline_range(read_table(spark, folder, "kline_pages"), symbols, start_ms, end_ms)
+
+
+def derive_kline_metrics(
+    spark: SparkSession,
+    folder: str,
+    symbols: list[str] | None = None,
+    start_ms: int = BACKFILL_START_MS,
+    end_ms: int = BACKFILL_END_MS,
+) -> DataFrame:
+    """Scanned klines as candle rows (four-price mean, range, change, flag false)."""
+    return klines_ops.derive_kline_metrics(scan_kline_range(spark, folder, symbols, start_ms, end_ms))
+
+
+def kline_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested symbol: data, empty and error pages, klines, repeats, incomplete klines, span."""
+    return klines_ops.kline_page_audit(read_table(spark, folder, "kline_pages"))
+
+
+def kline_cursor_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's paging chain through the stored responses, one row per step."""
+    return klines_ops.kline_cursor_chain(read_table(spark, folder, "kline_pages"))
+
+
+def reconcile_klines_with_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles built from trades next to backfilled klines for the same symbol and minute."""
+    return audits.reconcile_klines_with_trades(
+        minute_candles(spark, folder), derive_kline_metrics(spark, folder)
+    )
+
+
+# --- minute candle table -------------------------------------------------------------
+
+
+def symbol_mean_volume(spark: SparkSession, folder: str, factor: float = bars.HIGH_VOLUME_FACTOR) -> DataFrame:
+    """Per symbol: stored candles, mean minute volume, the flag threshold and candles above it."""
+    return volume.symbol_mean_volume(read_table(spark, folder, "candles_1m"), factor)
+
+
+def label_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candles with display name and icon from the symbol dimension."""
+    return labels.label_symbols(read_table(spark, folder, "candles_1m"), read_table(spark, folder, "assets"))
+
+
+def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing minutes between each symbol's consecutive stored candles."""
+    return audits.candle_gaps(read_table(spark, folder, "candles_1m"))
+
+
+def candle_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candles breaking candle invariants, one row per issue."""
+    return audits.candle_integrity_audit(read_table(spark, folder, "candles_1m"))
+
+
+def stored_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candles whose change disagrees with the previous stored close."""
+    return audits.stored_change_audit(read_table(spark, folder, "candles_1m"))
+
+
+def hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rollup of the stored minute candles with day, month and year keys."""
+    return rollups.hourly_candles(read_table(spark, folder, "candles_1m"))
+
+
+def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour, day, month and year series per symbol from the hourly rollup, labelled."""
+    hourly = rollups.hourly_candles(read_table(spark, folder, "candles_1m"))
+    return rollups.dashboard_series(hourly, read_table(spark, folder, "assets"))
+
+
+def reconcile_trade_bars_with_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles rebuilt from stored trades against the stored candle table, minute by minute."""
+    trades = read_table(spark, folder, "trades")
+    built = bars.minute_candles(trades)
+    span = (
+        trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
+        .agg(F.min("trade_time").alias("lo"), F.max("trade_time").alias("hi"))
+        .select(F.date_trunc("minute", "lo").alias("lo"), F.date_trunc("minute", "hi").alias("hi"))
+        .first()
+    )
+    return audits.reconcile_trade_bars_with_candles(
+        built, read_table(spark, folder, "candles_1m"), span["lo"], span["hi"]
+    )
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each symbol occurs: trades, topic, candles, kline requests, dimension."""
+    return audits.symbol_coverage(
+        read_table(spark, folder, "trades"),
+        read_table(spark, folder, "trade_records"),
+        read_table(spark, folder, "candles_1m"),
+        read_table(spark, folder, "kline_pages"),
+        read_table(spark, folder, "assets"),
+    )
+
+
+# --- feed frames and topic records ---------------------------------------------------
+
+
+def read_trade_frames(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Landed frames of the tracked symbols (default the ten core tickers), unchanged."""
+    chosen = schemas.CORE_SYMBOLS if symbols is None else symbols
+    return frames_src.read_trade_frames(read_table(spark, folder, "trade_frames"), chosen)
+
+
+def normalize_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trade frames as typed wire trades, repeats kept."""
+    return frames_src.normalize_frames(read_table(spark, folder, "trade_frames"))
+
+
+def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frame that is not a valid trade, with the reason."""
+    return frames_src.frame_rejects(read_table(spark, folder, "trade_frames"))
+
+
+def frame_candles(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Minute candles straight from landed frames, each trade id counted once."""
+    wire = frames_src.tracked(normalize_frames(spark, folder), symbols)
+    firsts = dedup.first_arrival(wire, ["trade_id"], ["received_at", "frame_seq"])
+    return bars.minute_candles(frames_src.wire_to_trades(firsts))
+
+
+def decode_trade_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record with validity and, when valid, the typed trade."""
+    d = records_src.all_records(read_table(spark, folder, "trade_records"))
+    return d.select("partition", "offset", "is_valid", *schemas.TRADE_COLUMNS)
+
+
+def append_new_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of a topic dump to append: first arrival of each trade_id not stored yet."""
+    valid = records_src.valid_trades(read_table(spark, folder, "trade_records"))
+    rows = dedup.new_first_arrivals(
+        valid.select(*records_src.ARRIVAL_ORDER, *schemas.TRADE_COLUMNS),
+        read_table(spark, folder, "trades"), ["trade_id"], records_src.ARRIVAL_ORDER,
+    )
+    return rows.select(*schemas.TRADE_COLUMNS)
+
+
+def append_trades_symbol_key(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``append_new_trades`` with trades identified by (symbol, trade_id)."""
+    valid = records_src.valid_trades(read_table(spark, folder, "trade_records"))
+    rows = dedup.new_first_arrivals(
+        valid.select(*records_src.ARRIVAL_ORDER, *schemas.TRADE_COLUMNS),
+        read_table(spark, folder, "trades"), ["symbol", "trade_id"], records_src.ARRIVAL_ORDER,
+    )
+    return rows.select(*schemas.TRADE_COLUMNS)
+
+
+def trade_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade ids used by more than one symbol across stored trades and the topic."""
+    return monitoring.trade_id_collisions(read_table(spark, folder, "trades"), read_table(spark, folder, "trade_records"))
+
+
+def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record key: redelivered, conflicting and undecodable records."""
+    return monitoring.topic_redeliveries(read_table(spark, folder, "trade_records"))
+
+
+def watermark_drop_report(spark: SparkSession, folder: str, lateness_ms: int = 120_000) -> DataFrame:
+    """Per symbol, topic trades arriving later than ``lateness_ms`` behind the newest seen."""
+    return monitoring.watermark_drop_report(read_table(spark, folder, "trade_records"), lateness_ms)
+
+
+def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, approximate delay percentiles from trade time to first frame receipt."""
+    return monitoring.feed_latency_quantiles(normalize_frames(spark, folder))
+
+
+def approx_trade_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and hour: valid topic records and estimated distinct trades."""
+    return monitoring.approx_trade_counts(read_table(spark, folder, "trade_records"))

@@ -1,15 +1,38 @@
-"""Independent DuckDB SQL for queries whose result SQL can state; used by the tests."""
+"""Independent DuckDB SQL for queries whose result SQL can state; used by the tests.
+
+Each ``sql/<query>.sql`` reads the tables by their plain names. A first line
+``-- requires: _part`` pulls in shared common table expressions from
+``sql/_part.sql``, so every loaded text is one self-contained statement.
+"""
 
 from __future__ import annotations
 
 from importlib import resources
 
+_FOLDER = resources.files("barforge.plans").joinpath("sql")
+
+
+def _text(name: str) -> str:
+    return _FOLDER.joinpath(f"{name}.sql").read_text()
+
 
 def load(name: str) -> str:
-    """The SQL text of ``sql/<name>.sql``; tables are referenced by their plain names."""
-    return resources.files("barforge.plans").joinpath("sql", f"{name}.sql").read_text()
+    """The SQL of one query, with its shared CTEs inlined."""
+    text = _text(name)
+    lines = text.splitlines()
+    parts = []
+    if lines and lines[0].startswith("-- requires:"):
+        parts = [p.strip() for p in lines[0].split(":", 1)[1].split(",") if p.strip()]
+        text = "\n".join(lines[1:])
+    if not parts:
+        return text
+    shared = ",\n".join(_text(p).strip() for p in parts)
+    body_lines = [ln for ln in text.splitlines() if not ln.startswith("--")]
+    body = "\n".join(body_lines).lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {shared},\n{body[5:]}"
+    return f"WITH {shared}\n{body}"
 
 
 def available() -> list[str]:
-    folder = resources.files("barforge.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
