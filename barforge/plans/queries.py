@@ -218,3 +218,17 @@ def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trade_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and hour: valid topic records and estimated distinct trades."""
     return monitoring.approx_trade_counts(read_table(spark, folder, "trade_records"))
+
+
+# --- refresh accounting --------------------------------------------------------------
+
+# Default time of a refresh cycle: 2025-11-17 00:00 UTC.
+REFRESH_AS_OF = "2025-11-17T00:00:00"
+
+
+def run_counts(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_OF) -> DataFrame:
+    """Row counts a refresh cycle at ``as_of`` reports: expired trades and candles, and
+    candles upserted, inserted and updated."""
+    from barforge.plans import jobs
+
+    return jobs.run_counts(read_table(spark, folder, "trades"), read_table(spark, folder, "candles_1m"), as_of)
