@@ -25,19 +25,11 @@ CHANGE_PLACES = 4
 HIGH_VOLUME_FACTOR = 2.0
 
 
-def minute_trade_bars(trades: DataFrame, vwap_places: int = VWAP_PLACES) -> DataFrame:
-    """Ten bar columns per symbol and UTC minute holding a trade.
-
-    Trades with a NULL symbol or time are skipped. Ties on trade_time are broken by the
-    lower trade_id opening first; a NULL price on the opening or closing trade gives a
-    NULL open or close. VWAP is rounded half away from zero on its 15-digit value and is
-    NULL at zero volume.
-    """
-    t = trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
+def bar_aggregates() -> list[Column]:
+    """Aggregates of one bar: open/close by (trade_time, trade_id), high, low, volume,
+    count and the notional sum for VWAP."""
     sequence = F.struct("trade_time", "trade_id")
-    bars = t.groupBy(
-        F.date_trunc("minute", F.col("trade_time")).alias("candle_time"), F.col("symbol")
-    ).agg(
+    return [
         F.min_by("price", sequence).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -45,8 +37,12 @@ def minute_trade_bars(trades: DataFrame, vwap_places: int = VWAP_PLACES) -> Data
         F.sum("quantity").alias("total_volume"),
         F.count(F.lit(1)).cast("int").alias("trade_count"),
         F.sum(F.col("price") * F.col("quantity")).alias("_notional"),
-    )
-    return bars.select(
+    ]
+
+
+def finish_bars(aggregated: DataFrame, vwap_places: int = VWAP_PLACES) -> DataFrame:
+    """The ten bar columns from ``bar_aggregates`` output (with ``candle_time``)."""
+    return aggregated.select(
         "candle_time", "symbol", "open_price", "high_price", "low_price", "close_price",
         "total_volume", "trade_count",
         round_half_away(F.try_divide(F.col("_notional"), F.col("total_volume")), vwap_places).alias("vwap"),
@@ -54,6 +50,21 @@ def minute_trade_bars(trades: DataFrame, vwap_places: int = VWAP_PLACES) -> Data
     )
 
 
+def minute_trade_bars(trades: DataFrame, vwap_places: int = VWAP_PLACES) -> DataFrame:
+    """Ten bar columns per symbol and UTC minute holding a trade.
+
+    Trades with a NULL symbol or time are skipped. Ties on trade_time are broken by the
+    lower trade_id opening first; a NULL price on the opening or closing trade gives a
+    NULL open or close. VWAP is rounded half away from zero on its 15-digit value and is
+    NULL at zero volume.
+    """
+    t = trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
+    bars = t.groupBy(
+        F.date_trunc("minute", F.col("trade_time")).alias("candle_time"), F.col("symbol")
+    ).agg(*bar_aggregates())
+    return finish_bars(bars, vwap_places)
+
+
 def change_pct(close: Column, prev_close: Column, rounding) -> Column:
     """((close - prev) / prev) x 100, rounded; 0 without a positive previous close."""
     raw = ((close - prev_close) / prev_close) * F.lit(100.0)

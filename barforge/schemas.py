@@ -105,7 +105,14 @@ CORE_ASSETS = [
 ]
 CORE_SYMBOLS = [s for s, _ in CORE_ASSETS]
 
+# One-minute bars built from stored trades, kept by the late-trade restatement job.
+TRADE_BARS = T.StructType(CANDLES.fields[:10])
+
 # Storage layout: each fact table is partitioned by the UTC date of its time column.
-PARTITION_COLUMNS = {"trades": ("trade_date", "trade_time"), "candles_1m": ("candle_date", "candle_time")}
-TABLE_SCHEMAS = {"trades": TRADES, "candles_1m": CANDLES, "assets": ASSETS}
-TABLE_KEYS = {"trades": TRADE_KEY, "candles_1m": CANDLE_KEY, "assets": ASSET_KEY}
+PARTITION_COLUMNS = {
+    "trades": ("trade_date", "trade_time"),
+    "candles_1m": ("candle_date", "candle_time"),
+    "trade_bars": ("candle_date", "candle_time"),
+}
+TABLE_SCHEMAS = {"trades": TRADES, "candles_1m": CANDLES, "assets": ASSETS, "trade_bars": TRADE_BARS}
+TABLE_KEYS = {"trades": TRADE_KEY, "candles_1m": CANDLE_KEY, "assets": ASSET_KEY, "trade_bars": CANDLE_KEY}

@@ -26,8 +26,9 @@ from barforge import schemas
 from barforge.session import fresh_folder, materialize, use_utc
 from barforge.sources.tables import read_table
 
-FACT_TABLES = ("trades", "candles_1m")
 TABLES = ("trades", "candles_1m", "assets")
+# Derived tables a job keeps next to the main ones.
+DERIVED_TABLES = ("trade_bars",)
 
 
 @contextlib.contextmanager
@@ -85,7 +86,7 @@ class Warehouse:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         created = []
-        for table in TABLES:
+        for table in (*TABLES, *DERIVED_TABLES):
             if self.exists(table):
                 continue
             schema = schemas.TABLE_SCHEMAS[table]
