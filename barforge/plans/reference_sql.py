@@ -26,13 +26,23 @@ def load(name: str) -> str:
         text = "\n".join(lines[1:])
     if not parts:
         return text
-    shared = ",\n".join(_text(p).strip() for p in parts)
+    shared = ",\n".join(_part(p) for p in parts)
     body_lines = [ln for ln in text.splitlines() if not ln.startswith("--")]
     body = "\n".join(body_lines).lstrip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {shared},\n{body[15:]}"
     if body.upper().startswith("WITH "):
         return f"WITH {shared},\n{body[5:]}"
     return f"WITH {shared}\n{body}"
 
 
+def _part(spec: str) -> str:
+    """A shared CTE file, or ``lib:<query> AS <name>``: another query as a CTE."""
+    if spec.startswith("lib:"):
+        query, alias = [x.strip() for x in spec[4:].split(" AS ")]
+        return f"{alias} AS (\n{load(query)}\n)"
+    return _text(spec).strip()
+
+
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))

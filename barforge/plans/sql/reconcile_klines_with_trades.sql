@@ -1,0 +1,7 @@
+-- requires: lib:minute_candles AS tc, lib:derive_kline_metrics AS kc
+SELECT tc.candle_time, tc.symbol, tc.close_price AS close_trades, kc.close_price AS close_klines,
+    tc.total_volume AS volume_trades, kc.total_volume AS volume_klines,
+    tc.trade_count AS count_trades, kc.trade_count AS count_klines,
+    CASE WHEN tc.close_price IS NULL OR tc.close_price = 0 THEN NULL
+         ELSE ((kc.close_price - tc.close_price) / tc.close_price) * 100 END AS close_diff_pct
+FROM tc JOIN kc ON tc.candle_time = kc.candle_time AND tc.symbol = kc.symbol
