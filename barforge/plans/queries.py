@@ -232,3 +232,11 @@ def run_counts(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_OF) ->
     from barforge.plans import jobs
 
     return jobs.run_counts(read_table(spark, folder, "trades"), read_table(spark, folder, "candles_1m"), as_of)
+
+
+def volume_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candles scored against a learned per-symbol volume profile (time of day
+    and previous-hour activity), next to the fixed twice-the-mean flag."""
+    from barforge.operators import anomaly
+
+    return anomaly.volume_anomaly_model(read_table(spark, folder, "candles_1m"))
