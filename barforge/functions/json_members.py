@@ -72,3 +72,8 @@ def keep_rows(df, struct_col: str, predicate, keep: list[str]):
     """
     picked = F.filter(F.array(F.struct(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))), predicate)
     return df.select(F.inline(picked))
+
+
+def scalar(m: Column, type_name: str) -> Column:
+    """Cast an extracted scalar member (VARIANT) to a Spark type; NULL when not castable."""
+    return F.try_variant_get(m, "$", type_name)
