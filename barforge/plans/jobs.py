@@ -51,7 +51,7 @@ def upsert_candles(wh: Warehouse, incoming: DataFrame) -> dict[str, int]:
         F.count_if(F.col("_incoming") & ~F.col("_existed")).alias("inserted"),
         F.count_if(F.col("_incoming") & F.col("_existed")).alias("updated"),
     ).first()
-    wh.overwrite_dates("candles_1m", merged.select(*schemas.CANDLE_COLUMNS))
+    wh.overwrite_dates("candles_1m", merged.select(*schemas.CANDLE_COLUMNS), checkpointed=True)
     return {k: int(counts[k]) for k in ("upserted", "inserted", "updated")}
 
 
@@ -72,20 +72,22 @@ def _expire(wh: Warehouse, table: str, time_col: str, cutoff: dt.datetime) -> in
     stored = wh.dates(table)
     old = [d for d in stored if d is not None and d < cutoff_day]
     boundary = [d for d in stored if d == cutoff_day]
-    removed = 0
-    if old:
-        removed += wh.read_dates(table, old).count()
+    if not old and not boundary:
+        return 0
+    removed = (
+        wh.read_dates(table, old + boundary)
+        .agg(F.count_if(F.col(time_col) < ts_literal(cutoff)).alias("n"))
+        .first()["n"]
+    )
     if boundary:
-        day = wh.read_dates(table, boundary)
-        keep = materialize(day.where(F.col(time_col) >= ts_literal(cutoff)))
-        removed += day.count() - keep.count()
+        keep = materialize(wh.read_dates(table, boundary).where(F.col(time_col) >= ts_literal(cutoff)))
         if keep.isEmpty():
             wh.drop_dates(table, boundary)
         else:
-            wh.overwrite_dates(table, keep)
+            wh.overwrite_dates(table, keep, checkpointed=True)
     if old:
         wh.drop_dates(table, old)
-    return removed
+    return int(removed)
 
 
 def expire_trades(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> int:

@@ -240,3 +240,15 @@ def volume_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     from barforge.operators import anomaly
 
     return anomaly.volume_anomaly_model(read_table(spark, folder, "candles_1m"))
+
+
+def kline_gaps(
+    spark: SparkSession,
+    folder: str,
+    symbols: list[str] | None = None,
+    start_ms: int = BACKFILL_START_MS,
+    end_ms: int = BACKFILL_END_MS,
+) -> DataFrame:
+    """Minutes the stored kline responses miss inside the backfill range, per symbol."""
+    scanned = scan_kline_range(spark, folder, symbols, start_ms, end_ms)
+    return klines_ops.kline_gaps(scanned, start_ms, end_ms)

@@ -149,10 +149,13 @@ class Warehouse:
         """Append rows."""
         self._with_partition(table, df).write.insertInto(self.name(table), overwrite=False)
 
-    def overwrite_dates(self, table: str, df: DataFrame) -> None:
+    def overwrite_dates(self, table: str, df: DataFrame, checkpointed: bool = False) -> None:
         """Replace the storage dates that ``df`` has rows for with those rows; other dates
-        stay untouched. ``df`` is checkpointed first, so it may be derived from the table."""
-        rows = materialize(self._with_partition(table, df))
+        stay untouched. ``df`` is checkpointed first (unless the caller already did), so
+        it may be derived from the table it replaces."""
+        rows = self._with_partition(table, df)
+        if not checkpointed:
+            rows = materialize(rows)
         with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.insertInto(self.name(table), overwrite=True)
 
