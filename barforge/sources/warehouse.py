@@ -157,7 +157,15 @@ class Warehouse:
         if not checkpointed:
             rows = materialize(rows)
         with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.write.insertInto(self.name(table), overwrite=True)
+            self._clustered(table, rows).write.insertInto(self.name(table), overwrite=True)
+
+    def _clustered(self, table: str, rows: DataFrame) -> DataFrame:
+        """Range-partition rows by (date, symbol, time) before a rewrite: every file then
+        holds a narrow sorted slice, so symbol and time filters skip row groups, and a hot
+        symbol is spread over several files instead of one task."""
+        part, source = schemas.PARTITION_COLUMNS[table]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionByRange(n, part, "symbol", source).sortWithinPartitions(part, "symbol", source)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (checkpointed first)."""
