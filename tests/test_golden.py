@@ -4,7 +4,6 @@ for the tests; tickers and prices are invented."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.operators import bars, dedup, merge, rollups, volume
