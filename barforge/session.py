@@ -41,11 +41,16 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet to a new folder under the shared checkpoint folder
+    and read it from there.
 
     Used where a plan would otherwise compute an expensive input twice (a self-join
     of an aggregate) and to cut lineage before a table is overwritten; a lost
-    executor then re-reads the checkpoint instead of recomputing the inputs.
+    executor then re-reads the files instead of recomputing the inputs. Parquet keeps
+    the data columnar and compressed, later reads prune its columns, and the planner
+    sees its real size when choosing join strategies.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "materialized")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
