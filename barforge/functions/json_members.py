@@ -67,7 +67,7 @@ def keep_rows(df, struct_col: str, predicate, keep: list[str]):
     columns and the struct's fields as columns.
 
     Spark pushes a filter below the projection that computed its input and inlines the
-    expression there, which would parse the JSON text once per reference. Selecting
+    expression there, which would parse the JSON text once per use. Selecting
     rows through ``inline(filter(array(struct)))`` evaluates the struct once per row.
     """
     picked = F.filter(F.array(F.struct(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))), predicate)

@@ -1,4 +1,4 @@
-"""Both rounding rules against exact Python references, on awkward values."""
+"""Both rounding rules against exact Python computations, on awkward values."""
 
 import decimal
 
