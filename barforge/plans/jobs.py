@@ -39,20 +39,36 @@ def upsert_candles(wh: Warehouse, incoming: DataFrame) -> dict[str, int]:
     """Merge candles into ``candles_1m``: new keys are inserted; existing keys keep the
     stored open_price and take the other nine measures, NULLs included.
 
-    Only the dates the incoming candles touch are read and rewritten. Returns the
-    numbers of incoming, inserted and updated candles.
+    Incoming candles are compared with the stored ones of their dates in one join,
+    which also yields the counts. Only rows that are new or differ in a replaced
+    measure are merged, and only the dates holding such rows are rewritten, so a
+    rerun or a rebuild that changes little rewrites little. Returns the numbers of
+    incoming, inserted and updated candles.
     """
+    key = schemas.CANDLE_KEY
     incoming = materialize(incoming.select(*schemas.CANDLE_COLUMNS))
-    dates = _distinct_dates(incoming, "candle_time")
-    existing = wh.read_dates("candles_1m", dates)
-    merged = materialize(merge.merge_candles(existing, incoming))
-    counts = merged.agg(
-        F.count_if(F.col("_incoming")).alias("upserted"),
-        F.count_if(F.col("_incoming") & ~F.col("_existed")).alias("inserted"),
-        F.count_if(F.col("_incoming") & F.col("_existed")).alias("updated"),
+    stored = wh.read_dates("candles_1m", _distinct_dates(incoming, "candle_time"))
+    replaced = schemas.CANDLE_UPDATE_COLUMNS
+    tagged = stored.select(*key, F.lit(True).alias("_stored"), *[F.col(c).alias(f"_s_{c}") for c in replaced])
+    compared = incoming.join(tagged, key, "left")
+    same = F.lit(True)
+    for c in replaced:
+        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    compared = materialize(
+        compared.select(*schemas.CANDLE_COLUMNS, F.col("_stored").isNotNull().alias("_existed"),
+                        (F.col("_stored").isNull() | ~same).alias("_changed"))
+    )
+    counts = compared.agg(
+        F.count(F.lit(1)).alias("upserted"),
+        F.count_if(~F.col("_existed")).alias("inserted"),
+        F.count_if(F.col("_existed")).alias("updated"),
     ).first()
-    wh.overwrite_dates("candles_1m", merged.select(*schemas.CANDLE_COLUMNS), checkpointed=True)
-    return {k: int(counts[k]) for k in ("upserted", "inserted", "updated")}
+    changed = compared.where(F.col("_changed")).select(*schemas.CANDLE_COLUMNS)
+    dates = _distinct_dates(changed, "candle_time")
+    if dates:
+        merged = merge.merge_candles(wh.read_dates("candles_1m", dates), changed)
+        wh.overwrite_dates("candles_1m", merged.select(*schemas.CANDLE_COLUMNS))
+    return {k: int(counts[k] or 0) for k in ("upserted", "inserted", "updated")}
 
 
 def reflag_high_volume(wh: Warehouse, factor: float = bars.HIGH_VOLUME_FACTOR) -> None:
