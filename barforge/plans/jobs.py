@@ -71,11 +71,24 @@ def upsert_candles(wh: Warehouse, incoming: DataFrame) -> dict[str, int]:
     return {k: int(counts[k] or 0) for k in ("upserted", "inserted", "updated")}
 
 
-def reflag_high_volume(wh: Warehouse, factor: float = bars.HIGH_VOLUME_FACTOR) -> None:
+def reflag_high_volume(wh: Warehouse, factor: float = bars.HIGH_VOLUME_FACTOR) -> int:
     """Recompute ``is_high_volume`` on every stored candle against its symbol's mean
-    minute volume over the whole table, and write the flags back."""
-    flagged = volume.reflag_high_volume(wh.read("candles_1m"), factor)
-    wh.overwrite_dates("candles_1m", flagged)
+    minute volume over the whole table, and write the flags back.
+
+    Only dates where some flag changes are rewritten. Returns the flags changed."""
+    stored = wh.read("candles_1m")
+    flagged = volume.reflag_high_volume(stored.withColumnRenamed("is_high_volume", "_old_flag").withColumn(
+        "is_high_volume", F.lit(None).cast("boolean")), factor)
+    flagged = materialize(
+        flagged.withColumn("_flip", ~F.col("is_high_volume").eqNullSafe(F.col("_old_flag")))
+    )
+    flips = flagged.where(F.col("_flip"))
+    changed = flips.count()
+    dates = _distinct_dates(flips, "candle_time")
+    if dates:
+        rows = flagged.where(F.to_date("candle_time").isin(dates)).select(*schemas.CANDLE_COLUMNS)
+        wh.overwrite_dates("candles_1m", rows, checkpointed=True)
+    return int(changed)
 
 
 # --- retention ---------------------------------------------------------------------
