@@ -294,3 +294,14 @@ def append_new_trades(wh: Warehouse, records: DataFrame, key=("trade_id",)) -> D
     new = materialize(new_trades_from_records(records, wh.read("trades"), key))
     wh.append("trades", new)
     return new
+
+
+# --- maintenance -------------------------------------------------------------------
+
+
+def compact(wh: Warehouse, table: str, dates: list[dt.date]) -> None:
+    """Rewrite the given dates of a fact table as a few files clustered by (symbol, time).
+
+    Streaming appends leave many small files per date; run this for closed dates."""
+    if dates:
+        wh.overwrite_dates(table, wh.read_dates(table, list(dates)))

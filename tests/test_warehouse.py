@@ -64,3 +64,10 @@ def test_ensure_tables_keeps_data(spark):
         (1, "trade_id", "BIGINT"), (2, "symbol", "STRING"), (3, "price", "DOUBLE"),
         (4, "quantity", "DOUBLE"), (5, "trade_time", "TIMESTAMP"), (6, "is_buyer_maker", "BOOLEAN"),
     ]
+
+
+def test_compact_keeps_rows(spark):
+    wh = _loaded(spark)
+    before = sorted(map(tuple, wh.read("trades").collect()), key=repr)
+    jobs.compact(wh, "trades", [d for d in wh.dates("trades") if d is not None])
+    assert sorted(map(tuple, wh.read("trades").collect()), key=repr) == before
