@@ -71,3 +71,22 @@ def test_compact_keeps_rows(spark):
     before = sorted(map(tuple, wh.read("trades").collect()), key=repr)
     jobs.compact(wh, "trades", [d for d in wh.dates("trades") if d is not None])
     assert sorted(map(tuple, wh.read("trades").collect()), key=repr) == before
+
+
+def test_late_trade_restates_candle_but_keeps_open(spark):
+    import json
+
+    from barforge.streaming import restate
+
+    wh = _loaded(spark)
+    restate.build_trade_bars(wh)
+    # A made-up late trade for 00:00:01, delivered after the minute was stored.
+    value = {"trade_id": 12, "symbol": "BTCUSDT", "price": 97.0, "quantity": 2.0,
+             "trade_time": 1704067201000, "is_buyer_maker": True}
+    late = spark.createDataFrame(
+        [(b"BTCUSDT", json.dumps(value).encode(), "spot-trades", 0, 1, t(5, 0), 0)], schemas.TRADE_RECORDS
+    )
+    restate.restate_batch(wh, late, None, 0)
+    c = {(r["symbol"], r["candle_time"]): r for r in wh.read("candles_1m").collect()}[("BTCUSDT", t(0, 0))]
+    assert (c["open_price"], c["high_price"], c["low_price"], c["close_price"]) == (100.0, 104.0, 97.0, 102.0)
+    assert (c["total_volume"], c["trade_count"], c["vwap"], c["price_range"]) == (10.0, 5, 100.8, 7.0)
