@@ -164,8 +164,8 @@ class Warehouse:
         holds a narrow sorted slice, so symbol and time filters skip row groups, and a hot
         symbol is spread over several files instead of one task."""
         part, source = schemas.PARTITION_COLUMNS[table]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(n, part, "symbol", source).sortWithinPartitions(part, "symbol", source)
+        # No explicit count: adaptive execution sizes the ranges from the data.
+        return rows.repartitionByRange(part, "symbol", source).sortWithinPartitions(part, "symbol", source)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (checkpointed first)."""
