@@ -40,23 +40,11 @@ def member(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def kind(v: Column, path: str) -> Column:
-    """JSON type name of a member: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null),
-    OBJECT<...> or ARRAY<...>; SQL NULL when the member is absent."""
-    return F.schema_of_variant(member(v, path))
-
-
 def is_number_kind(k: Column) -> Column:
     """True for any JSON number type."""
     return k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def absent_or_null(v: Column, path: str) -> Column:
-    """True when the member is missing or JSON null."""
-    m = member(v, path)
-    return m.isNull() | F.is_variant_null(m)
-
-
 def get(v: Column, path: str, type_name: str) -> Column:
     """The member cast to a Spark type, NULL when absent, null or not castable."""
     return F.try_variant_get(v, path, type_name)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.operators import audits, bars, dedup, labels, monitoring, rollups, volume
+from barforge.operators import anomaly, audits, bars, dedup, labels, monitoring, rollups, volume
 from barforge.operators import klines as klines_ops
+from barforge.plans import jobs
 from barforge.sources import frames as frames_src
 from barforge.sources import klines as klines_src
 from barforge.sources import records as records_src
@@ -229,16 +230,12 @@ REFRESH_AS_OF = "2025-11-17T00:00:00"
 def run_counts(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_OF) -> DataFrame:
     """Row counts a refresh cycle at ``as_of`` reports: expired trades and candles, and
     candles upserted, inserted and updated."""
-    from barforge.plans import jobs
-
     return jobs.run_counts(read_table(spark, folder, "trades"), read_table(spark, folder, "candles_1m"), as_of)
 
 
 def volume_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Stored candles scored against a learned per-symbol volume profile (time of day
     and previous-hour activity), next to the fixed twice-the-mean flag."""
-    from barforge.operators import anomaly
-
     return anomaly.volume_anomaly_model(read_table(spark, folder, "candles_1m"))
 
 
