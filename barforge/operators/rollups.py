@@ -19,19 +19,41 @@ MEASURES = [
 GRAINS = ["hour", "day", "month", "year"]
 
 
+# The rollup rule, one SQL expression per measure; shared by the DataFrame operators
+# and the published hourly view.
+ROLLUP_SQL = [
+    ("open_price", "avg(open_price)"),
+    ("high_price", "max(high_price)"),
+    ("low_price", "min(low_price)"),
+    ("close_price", "avg(close_price)"),
+    ("total_volume", "sum(total_volume)"),
+    ("trade_count", "CAST(sum(trade_count) AS BIGINT)"),
+    ("vwap", "avg(vwap)"),
+    ("price_range", "max(price_range)"),
+    ("price_change_pct", "avg(price_change_pct)"),
+    ("is_high_volume", "bool_or(is_high_volume)"),
+]
+
+
 def _rollup_aggs() -> list[Column]:
-    return [
-        F.avg("open_price").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.avg("close_price").alias("close_price"),
-        F.sum("total_volume").alias("total_volume"),
-        F.sum("trade_count").cast("long").alias("trade_count"),
-        F.avg("vwap").alias("vwap"),
-        F.max("price_range").alias("price_range"),
-        F.avg("price_change_pct").alias("price_change_pct"),
-        F.bool_or("is_high_volume").alias("is_high_volume"),
-    ]
+    return [F.expr(sql).alias(name) for name, sql in ROLLUP_SQL]
+
+
+def hourly_view_sql(view: str, source_table: str) -> str:
+    """SQL that (re)creates ``view`` as the hourly rollup of ``source_table``; the view
+    is stored as text, so every read re-plans against the table as it is then."""
+    measures = ",\n    ".join(f"{sql} AS {name}" for name, sql in ROLLUP_SQL)
+    return f"""CREATE OR REPLACE TEMP VIEW {view} AS
+SELECT
+    date_trunc('hour', candle_time) AS candle_time,
+    date_trunc('day', date_trunc('hour', candle_time)) AS day_start,
+    date_trunc('month', date_trunc('hour', candle_time)) AS month_start,
+    date_trunc('year', date_trunc('hour', candle_time)) AS year_start,
+    symbol,
+    {measures}
+FROM {source_table}
+GROUP BY 1, 2, 3, 4, 5
+ORDER BY candle_time"""
 
 
 def hourly_candles(candles: DataFrame) -> DataFrame:

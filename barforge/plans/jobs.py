@@ -137,26 +137,7 @@ def publish_hourly_view(wh: Warehouse, view: str = HOURLY_VIEW) -> DataFrame:
 
     The view is defined by SQL text over the catalog table, so every read re-plans
     against the table as it is then."""
-    src = wh.name("candles_1m")
-    wh.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMP VIEW {view} AS
-        SELECT
-            date_trunc('hour', candle_time) AS candle_time,
-            date_trunc('day', date_trunc('hour', candle_time)) AS day_start,
-            date_trunc('month', date_trunc('hour', candle_time)) AS month_start,
-            date_trunc('year', date_trunc('hour', candle_time)) AS year_start,
-            symbol,
-            avg(open_price) AS open_price, max(high_price) AS high_price, min(low_price) AS low_price,
-            avg(close_price) AS close_price, sum(total_volume) AS total_volume,
-            CAST(sum(trade_count) AS BIGINT) AS trade_count, avg(vwap) AS vwap,
-            max(price_range) AS price_range, avg(price_change_pct) AS price_change_pct,
-            bool_or(is_high_volume) AS is_high_volume
-        FROM {src}
-        GROUP BY 1, 2, 3, 4, 5
-        ORDER BY candle_time
-        """
-    )
+    wh.spark.sql(rollups.hourly_view_sql(view, wh.name("candles_1m")))
     return wh.spark.table(view)
 
 

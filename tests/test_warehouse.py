@@ -90,3 +90,15 @@ def test_late_trade_restates_candle_but_keeps_open(spark):
     c = {(r["symbol"], r["candle_time"]): r for r in wh.read("candles_1m").collect()}[("BTCUSDT", t(0, 0))]
     assert (c["open_price"], c["high_price"], c["low_price"], c["close_price"]) == (100.0, 104.0, 97.0, 102.0)
     assert (c["total_volume"], c["trade_count"], c["vwap"], c["price_range"]) == (10.0, 5, 100.8, 7.0)
+
+
+def test_hourly_view_follows_the_table(spark):
+    wh = _loaded(spark)
+    view = jobs.publish_hourly_view(wh, "candles_1h_test")
+    before = view.agg({"trade_count": "sum"}).first()[0]
+    extra = spark.createDataFrame(
+        [(t(30, 0), "BTCUSDT", 1.0, 1.0, 1.0, 1.0, 1.0, 3, 1.0, 0.0, 0.0, False)], schemas.CANDLES
+    )
+    jobs.upsert_candles(wh, extra)
+    after = spark.table("candles_1h_test").agg({"trade_count": "sum"}).first()[0]
+    assert after == before + 3
