@@ -105,3 +105,28 @@ def live_trades_from_frames(
         wh.append("trades", new)
 
     run_to_end(frames_stream.writeStream.foreachBatch(run), checkpoint)
+
+
+def capture_stream(
+    wh: Warehouse, records_stream: DataFrame, quarantine_folder: str, checkpoint: str,
+    max_rows: int = 500, max_seconds: float = 300.0,
+) -> None:
+    """The live consumer with caps: store new trades from at most ``max_rows`` records
+    (counted in the stream's delivery order, repeats and invalid records included) and
+    stop after ``max_seconds`` at the latest. ``bounded_capture`` is the batch form that
+    orders a topic dump by arrival first."""
+    wh.ensure_tables()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(wh, batch, quarantine_folder, batch_id)
+
+    query = (
+        records_stream.limit(max_rows).writeStream.outputMode("append").foreachBatch(store)
+        .option("checkpointLocation", checkpoint).start()
+    )
+    try:
+        query.awaitTermination(max_seconds)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
