@@ -59,6 +59,11 @@ ORDER BY candle_time"""
 def hourly_candles(candles: DataFrame) -> DataFrame:
     """One row per symbol and UTC hour holding a minute candle, with day, month and year
     starts as extra keys; ordered by hour."""
+    return hourly_rollup(candles).orderBy("candle_time", "symbol")
+
+
+def hourly_rollup(candles: DataFrame) -> DataFrame:
+    """``hourly_candles`` without the final ordering, for further aggregation."""
     hour = F.date_trunc("hour", "candle_time")
     rolled = candles.groupBy(hour.alias("candle_time"), "symbol").agg(*_rollup_aggs())
     keyed = rolled.select(
@@ -69,7 +74,7 @@ def hourly_candles(candles: DataFrame) -> DataFrame:
         "symbol",
         *MEASURES,
     )
-    return keyed.orderBy("candle_time", "symbol")
+    return keyed
 
 
 def dashboard_series(hourly: DataFrame, assets: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hour, day, month and year series per symbol from the hourly rollup, labelled."""
-    hourly = rollups.hourly_candles(read_table(spark, folder, "candles_1m"))
+    hourly = rollups.hourly_rollup(read_table(spark, folder, "candles_1m"))
     return rollups.dashboard_series(hourly, read_table(spark, folder, "assets"))
 
 
