@@ -263,8 +263,13 @@ def table_columns(wh: Warehouse) -> DataFrame:
 
 
 def new_trades_from_records(records: DataFrame, stored: DataFrame, key=("trade_id",)) -> DataFrame:
-    """The first valid record (arrival order) of every trade key not stored yet."""
+    """The first valid record (arrival order) of every trade key not stored yet.
+
+    The stored side is narrowed to the id ranges of the records first, so its scan
+    skips row groups that cannot hold a match."""
     valid = valid_trades(records).select(*ARRIVAL_ORDER, *schemas.TRADE_COLUMNS)
+    near = dedup.key_range_filter(valid, "trade_id", group="symbol")
+    stored = stored.where(F.lit(False)) if near is None else stored.where(near)
     rows = dedup.new_first_arrivals(valid, stored, list(key), ARRIVAL_ORDER)
     return rows.select(*schemas.TRADE_COLUMNS)
 
