@@ -103,13 +103,18 @@ def _expire(wh: Warehouse, table: str, time_col: str, cutoff: dt.datetime) -> in
     boundary = [d for d in stored if d == cutoff_day]
     if not old and not boundary:
         return 0
-    removed = (
+    expired = F.col(time_col) < ts_literal(cutoff)
+    counts = (
         wh.read_dates(table, old + boundary)
-        .agg(F.count_if(F.col(time_col) < ts_literal(cutoff)).alias("n"))
-        .first()["n"]
+        .agg(
+            F.count_if(expired).alias("n"),
+            F.count_if(expired & (F.to_date(time_col) == F.lit(cutoff_day))).alias("on_boundary"),
+        )
+        .first()
     )
-    if boundary:
-        keep = materialize(wh.read_dates(table, boundary).where(F.col(time_col) >= ts_literal(cutoff)))
+    removed = counts["n"]
+    if boundary and counts["on_boundary"]:
+        keep = materialize(wh.read_dates(table, boundary).where(~expired))
         if keep.isEmpty():
             wh.drop_dates(table, boundary)
         else:
