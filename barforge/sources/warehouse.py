@@ -72,11 +72,14 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
-    def _has_files(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+    def _recover_partitions(self, table: str) -> None:
+        """Register dates written by earlier sessions; a table folder that does not
+        exist yet has none."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        except Exception as err:
+            if "does not exist" not in str(err) and "FileNotFound" not in str(err):
+                raise
 
     def ensure_tables(self) -> list[str]:
         """Create each missing table empty with its fixed schema; leave existing data alone.
@@ -100,8 +103,8 @@ class Warehouse:
                 f"CREATE TABLE {self.name(table)} ({', '.join(cols)}) USING parquet {partition} "
                 f"LOCATION '{self.location(table)}'"
             )
-            if partition and self._has_files(self.location(table)):
-                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            if partition:
+                self._recover_partitions(table)
             created.append(table)
         return created
 

@@ -102,3 +102,12 @@ def test_hourly_view_follows_the_table(spark):
     jobs.upsert_candles(wh, extra)
     after = spark.table("candles_1h_test").agg({"trade_count": "sum"}).first()[0]
     assert after == before + 3
+
+
+def test_tables_are_recovered_from_their_folders(spark):
+    wh = _loaded(spark)
+    n_trades, n_candles = wh.read("trades").count(), wh.read("candles_1m").count()
+    for table in ("trades", "candles_1m", "assets", "trade_bars"):
+        spark.sql(f"DROP TABLE {wh.name(table)}")  # catalog entry only: the tables are external
+    assert sorted(wh.ensure_tables()) == ["assets", "candles_1m", "trade_bars", "trades"]
+    assert (wh.read("trades").count(), wh.read("candles_1m").count()) == (n_trades, n_candles)
