@@ -32,10 +32,13 @@ def build_trade_bars(wh: Warehouse) -> None:
     wh.overwrite_dates("trade_bars", built)
 
 
-def refresh_trade_bars(wh: Warehouse, new_trades: DataFrame) -> None:
-    """Rebuild the bars of the (symbol, minute) pairs that ``new_trades`` touch."""
+def refresh_trade_bars(wh: Warehouse, batch_trades: DataFrame) -> None:
+    """Rebuild, from the stored trades, the bars of the (symbol, minute) pairs that
+    ``batch_trades`` touch. Rebuilding a minute is idempotent, so passing every valid
+    record of a batch (not only the trades it appended) repairs the bars when a batch
+    is replayed after failing between its append and this step."""
     touched = materialize(
-        new_trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
+        batch_trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
         .select("symbol", F.date_trunc("minute", "trade_time").alias("candle_time"))
         .distinct()
     )
@@ -57,11 +60,12 @@ def restate_batch(wh: Warehouse, records: DataFrame, quarantine_folder: str | No
                   factor: float = bars.HIGH_VOLUME_FACTOR) -> None:
     records = records.persist()
     try:
-        symbols = materialize(valid_trades(records).select("symbol").where(F.col("symbol").isNotNull()).distinct())
-        new = ingest_batch(wh, records, quarantine_folder, batch_id)
+        valid = materialize(valid_trades(records).select("symbol", "trade_time"))
+        ingest_batch(wh, records, quarantine_folder, batch_id)
     finally:
         records.unpersist()
-    refresh_trade_bars(wh, new)
+    symbols = valid.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    refresh_trade_bars(wh, valid)
     affected = wh.read("trade_bars").join(symbols, "symbol", "left_semi")
     upsert_candles(wh, bars.candles_from_bars(affected, factor=factor))
 

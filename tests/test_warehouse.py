@@ -111,3 +111,22 @@ def test_tables_are_recovered_from_their_folders(spark):
         spark.sql(f"DROP TABLE {wh.name(table)}")  # catalog entry only: the tables are external
     assert sorted(wh.ensure_tables()) == ["assets", "candles_1m", "trade_bars", "trades"]
     assert (wh.read("trades").count(), wh.read("candles_1m").count()) == (n_trades, n_candles)
+
+
+def test_restatement_replay_repairs_bars(spark):
+    import json
+
+    from barforge.streaming import restate
+
+    wh = _loaded(spark)
+    restate.build_trade_bars(wh)
+    value = {"trade_id": 13, "symbol": "BTCUSDT", "price": 95.0, "quantity": 1.0,
+             "trade_time": 1704067202000, "is_buyer_maker": True}
+    # A made-up record, appended as if a failed run had stored it before its bars were rebuilt.
+    late = spark.createDataFrame(
+        [(b"BTCUSDT", json.dumps(value).encode(), "spot-trades", 0, 2, t(5, 0), 0)], schemas.TRADE_RECORDS
+    )
+    restate.ingest_batch(wh, late, None, 0)
+    restate.restate_batch(wh, late, None, 0)
+    c = {(r["symbol"], r["candle_time"]): r for r in wh.read("candles_1m").collect()}[("BTCUSDT", t(0, 0))]
+    assert (c["low_price"], c["trade_count"]) == (95.0, 5)
