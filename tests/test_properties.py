@@ -75,3 +75,15 @@ def test_append_and_expire_twice_change_nothing(spark, sf0001):
     after = sorted(map(tuple, wh.read("trades").collect()), key=repr)
     assert removed > 0 and jobs.expire_trades(wh, as_of) == 0
     assert sorted(map(tuple, wh.read("trades").collect()), key=repr) == after
+
+
+def test_backfill_twice_equals_once(spark, sf0001):
+    from barforge.plans.queries import BACKFILL_END_MS, BACKFILL_START_MS
+
+    wh = Warehouse.scratch(spark)
+    wh.import_folder(sf0001, ("candles_1m",))
+    pages = read_table(spark, sf0001, "kline_pages")
+    jobs.backfill_candles(wh, pages, None, BACKFILL_START_MS, BACKFILL_END_MS)
+    once = sorted(map(tuple, wh.read("candles_1m").collect()), key=repr)
+    jobs.backfill_candles(wh, pages, None, BACKFILL_START_MS, BACKFILL_END_MS)
+    assert sorted(map(tuple, wh.read("candles_1m").collect()), key=repr) == once
