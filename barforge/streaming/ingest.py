@@ -25,14 +25,20 @@ from barforge.streaming.publish import split_classified, to_records
 RECORD_QUARANTINE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
+BATCH_COUNTS = "batch_id long, records long, invalid long, valid long, appended long"
+
+
 def ingest_batch(
     wh: Warehouse, records: DataFrame, quarantine_folder: str | None, batch_id: int,
-    key: Sequence[str] = schemas.TRADE_KEY,
+    key: Sequence[str] = schemas.TRADE_KEY, metrics_folder: str | None = None,
 ) -> DataFrame:
     """Store the new trades of one batch of topic records; quarantine undecodable
-    records. Returns the appended trades (checkpointed)."""
+    records; with ``metrics_folder``, write the batch's counts (records, invalid,
+    valid, appended) there. Returns the appended trades (checkpointed)."""
     decoded = decode_trade_records(records).select(*CARRIED, "value", "_d").persist()
     try:
+        if metrics_folder:
+            seen = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_d.is_valid")).alias("v")).first()
         if quarantine_folder:
             bad = J.keep_rows(decoded, "_d", lambda d: ~d["is_valid"], [*CARRIED, "value"])
             write_batch(bad.select(*RECORD_QUARANTINE_COLUMNS), quarantine_folder, batch_id)
@@ -43,6 +49,11 @@ def ingest_batch(
     finally:
         decoded.unpersist()
     wh.append("trades", new)
+    if metrics_folder:
+        appended = new.count()
+        row = [(int(batch_id), seen["n"], seen["n"] - seen["v"], seen["v"], appended)]
+        counts = wh.spark.createDataFrame(row, BATCH_COUNTS).drop("batch_id")
+        write_batch(counts, metrics_folder, batch_id)
     return new
 
 
@@ -56,14 +67,15 @@ def _stored_near(wh: Warehouse, incoming: DataFrame) -> DataFrame:
 
 def ingest_trade_topic(
     wh: Warehouse, records_stream: DataFrame, quarantine_folder: str, checkpoint: str,
-    key: Sequence[str] = schemas.TRADE_KEY,
+    key: Sequence[str] = schemas.TRADE_KEY, metrics_folder: str | None = None,
 ) -> None:
     """Consume the topic from its earliest record until caught up, storing each trade
-    once; resumes from ``checkpoint`` after a stop."""
+    once; resumes from ``checkpoint`` after a stop. With ``metrics_folder``, each
+    micro-batch also writes its counts there."""
     wh.ensure_tables()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(wh, batch, quarantine_folder, batch_id, key)
+        ingest_batch(wh, batch, quarantine_folder, batch_id, key, metrics_folder)
 
     run_to_end(records_stream.writeStream.foreachBatch(store), checkpoint)
 
