@@ -14,7 +14,6 @@ with a static partition overwrite that selects no rows.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import re
 import uuid
@@ -31,19 +30,6 @@ TABLES = ("trades", "candles_1m", "assets")
 DERIVED_TABLES = ("trade_bars",)
 
 
-@contextlib.contextmanager
-def _conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 class Warehouse:
     """Tables ``trades``, ``candles_1m`` and ``assets`` of one database at ``root``."""
 
@@ -98,7 +84,9 @@ class Warehouse:
             if table in schemas.PARTITION_COLUMNS:
                 part, _ = schemas.PARTITION_COLUMNS[table]
                 cols.append(f"`{part}` date")
-                partition = f"PARTITIONED BY ({part})"
+                # Overwrites replace only the dates they write; a fully specified
+                # partition (as in drop_dates) still replaces just that date.
+                partition = f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({part})"
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} ({', '.join(cols)}) USING parquet {partition} "
                 f"LOCATION '{self.location(table)}'"
@@ -159,8 +147,7 @@ class Warehouse:
         rows = self._with_partition(table, df)
         if not checkpointed:
             rows = materialize(rows)
-        with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self._clustered(table, rows).write.insertInto(self.name(table), overwrite=True)
+        self._clustered(table, rows).write.insertInto(self.name(table), overwrite=True)
 
     def _clustered(self, table: str, rows: DataFrame) -> DataFrame:
         """Range-partition rows by (date, symbol, time) before a rewrite: every file then
@@ -173,20 +160,18 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (checkpointed first)."""
         rows = materialize(self._with_partition(table, df))
-        with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            rows.write.insertInto(self.name(table), overwrite=True)
+        rows.write.insertInto(self.name(table), overwrite=True)
 
     def drop_dates(self, table: str, dates: list[dt.date]) -> None:
         """Remove whole storage dates: a static partition overwrite with no rows."""
         part, _ = schemas.PARTITION_COLUMNS[table]
         fields = schemas.TABLE_SCHEMAS[table].fields
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            for d in dates:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{d.isoformat()}') "
-                    f"SELECT {empty} WHERE false"
-                )
+        for d in dates:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{d.isoformat()}') "
+                f"SELECT {empty} WHERE false"
+            )
 
     # --- bootstrap -------------------------------------------------------------
 
