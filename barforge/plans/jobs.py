@@ -220,8 +220,9 @@ def backfill_candles(
 
     Returns the page accounting per symbol (data, empty and error pages, klines).
     """
-    audit = materialize(klines.kline_page_audit(pages))
-    scanned = klines_src.scan_kline_range(pages, symbols, start_ms, end_ms)
+    exploded = materialize(klines_src.explode_pages(pages))
+    audit = materialize(klines.audit_exploded(exploded))
+    scanned = klines_src.scan_exploded(exploded, symbols, start_ms, end_ms)
     upsert_candles(wh, klines.derive_kline_metrics(scanned))
     reflag_high_volume(wh, factor)
     return audit
