@@ -178,3 +178,25 @@ def test_key_range_filter_covers_every_key(spark):
     # Two ranges allowed: the smallest gap (5..100) is merged away, the wide one stays out.
     assert {i for _, i in rows} <= kept and 50 in kept and 5000 not in kept
     assert dedup.key_range_filter(df.limit(0), "trade_id") is None
+
+
+def test_audits_on_odd_candles(spark):
+    from barforge.operators import audits
+
+    rows = [
+        # Made-up stored candles: an open below the low, a NULL close, a zero-volume vwap, a gap.
+        (t(0, 0), "X", 90.0, 110.0, 95.0, 100.0, 5.0, 3, 100.0, 15.0, 0.0, False),
+        (t(1, 0), "X", 100.0, 101.0, 99.0, None, 1.0, 1, 100.0, 2.0, 1.0, False),
+        (t(2, 0), "X", 100.0, 101.0, 99.0, 101.0, 0.0, 2, 100.5, 2.0, 0.0, False),
+        (t(6, 0), "X", 101.0, 103.0, 101.0, 102.0, 1.0, 1, 102.0, 2.0, 0.9901, False),
+    ]
+    candles = spark.createDataFrame(rows, schemas.CANDLES)
+    issues = sorted((r["candle_time"], r["issue"]) for r in audits.candle_integrity_audit(candles).collect())
+    assert issues == [(t(0, 0), "open_outside_range"), (t(1, 0), "null_price"), (t(2, 0), "vwap_with_zero_volume")]
+    audit = {r["candle_time"]: r for r in audits.stored_change_audit(candles).collect()}
+    assert audit[t(1, 0)]["expected_pct"] is None and audit[t(1, 0)]["stored_pct"] == 1.0
+    assert t(2, 0) not in audit  # previous close is NULL: expected 0, stored 0
+    assert t(6, 0) not in audit  # (102 - 101) / 101 * 100 = 0.9901 to 4 places
+    assert t(0, 0) not in audit
+    gaps = [(r["gap_start"], r["gap_end"], r["missing_minutes"]) for r in audits.candle_gaps(candles).collect()]
+    assert gaps == [(t(3, 0), t(6, 0), 3)]
