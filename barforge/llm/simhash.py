@@ -4,11 +4,12 @@ A fingerprint has 64 bits: bit b is set where over half of the document's shingl
 set. Documents link where their fingerprints differ in at most four bits, and a group is
 everything reachable over links.
 
-Links are found without comparing all pairs. A fingerprint is cut into three segments of at
-most 23 bits. Of four differing bits, some two segments hold two or fewer. The perfect
-Golay code of length 23 gives every segment one to six codeword numbers so that segments
-two or fewer bits apart share one; the numbers of two segments together are a key. Fingerprints
-that share a key are compared. No group of near copies is spelled out as pairs: each
+Links are found without comparing all pairs. A fingerprint is cut into six blocks, of which four
+differing bits leave two untouched. The other four blocks form two segments, and one of them
+holds two or fewer of the differing bits. The perfect Golay code of length 23 gives every
+segment one to six codeword numbers so that segments two or fewer bits apart share one. Two
+blocks as they are and a codeword number of a segment make a key. Fingerprints that
+share a key are compared. No group of near copies is spelled out as pairs: each
 key yields a spanning forest of its members' links, and very frequent keys are
 compared in pairs of blocks.
 
@@ -18,6 +19,7 @@ Null and empty texts, and texts of white space alone, have fingerprint zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -59,18 +61,28 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
     return prints(text)
 
 
+def syndrome(word: int) -> int:
+    """The remainder of a 23-bit word on division by the generator; zero for codewords."""
+    for bit in range(22, 10, -1):
+        if word >> bit & 1:
+            word ^= GENERATOR << (bit - 11)
+    return word
+
+
+HIGH_PART = np.array([syndrome(high << 11) for high in range(4096)], np.int64)
+
+
+def syndromes(words: np.ndarray) -> np.ndarray:
+    words = words.astype(np.int64)
+    return words & 2047 ^ HIGH_PART[words >> 11]
+
+
 def golay_patterns() -> np.ndarray:
     """For each of the 2048 syndromes the (up to six) bit patterns that lead from a word to the codewords whose numbers it gets.
 
     These are the codewords nearest to the word itself and to its 23 neighbours one bit away.
     Missing entries repeat the first.
     """
-    def syndrome(word: int) -> int:
-        for bit in range(22, 10, -1):
-            if word >> bit & 1:
-                word ^= GENERATOR << (bit - 11)
-        return word
-
     error = np.full(2048, -1, np.int64)
     singles = [1 << i for i in range(23)]
     for a in [0, *singles]:
@@ -86,21 +98,19 @@ def golay_patterns() -> np.ndarray:
     return np.array(rows, np.uint64)
 
 
-def segment_numbers(segments: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """Six codeword numbers (12 bits) for each segment; repeats stand in for missing ones."""
-    rest = segments.copy()
-    for bit in range(22, 10, -1):
-        rest ^= (rest >> np.uint64(bit) & np.uint64(1)) * np.uint64(GENERATOR << (bit - 11))
-    return (segments[:, None] ^ patterns[rest.astype(np.int64)]) >> np.uint64(11)
-
-
 def keys_of(prints: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All (key, fingerprint) rows of the given fingerprints, without repeats."""
     code = prints.view(np.uint64)
-    cuts = [(0, 22), (22, 21), (43, 21)]
-    a, b, c = (segment_numbers(code >> np.uint64(at) & np.uint64((1 << size) - 1), patterns) for at, size in cuts)
-    both = [(x[:, :, None] << np.uint64(12) | y[:, None, :]).reshape(len(code), -1) | np.uint64(k << 24) for k, (x, y) in enumerate(((a, b), (a, c), (b, c)))]
-    keys = np.sort(np.concatenate(both, axis=1), axis=1).astype(np.int64)
+    wide = np.uint64(11)
+    blocks = [code >> np.uint64(at) & np.uint64((1 << size) - 1) for at, size in ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))]
+    keys = []
+    for number, (i, j) in enumerate(combinations(range(6), 2)):
+        a, b, c, d = (blocks[k] for k in range(6) if k not in (i, j))
+        same = (blocks[i] << wide | blocks[j]) << np.uint64(12)
+        for side, segment in enumerate((a << wide | b, c << wide | d)):
+            near = (segment[:, None] ^ patterns[syndromes(segment)]) >> wide
+            keys.append(same[:, None] | near | np.uint64((2 * number + side) << 34))
+    keys = np.sort(np.concatenate(keys, axis=1), axis=1).astype(np.int64)
     new = np.c_[np.ones(len(code), bool), keys[:, 1:] != keys[:, :-1]]
     return keys[new], np.repeat(prints, new.sum(axis=1))
 
