@@ -104,24 +104,30 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8,
     as revealing where its mutual information with the entity reaches the share ``disclosure`` of the
     entity's information content, over at least ``support`` different contexts. Copied texts are one context.
     """
-    near = found.where(F.size("contexts") > 0).select("key", F.explode("contexts").alias("c"))
-    near = near.select("key", F.col("c.value").alias("entity"), F.xxhash64("c.words").alias("context"), "c.at", F.explode(located(F.col("c.words"), TERM)).alias("t"))
-    near = materialize(near.select("key", "entity", "context", F.lower("t.value").alias("term"), (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end")))
-
-    held = found.where(F.size("entities") > 0).select(F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
-    held = held.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    # Support first: few pairs have any, and only their terms are counted over the corpus.
-    pairs = near.groupBy("entity", "term").agg(F.approx_count_distinct("context", 0.01).alias("about"), F.count("*").alias("n_near")).where((F.col("n_near") >= support) & (F.col("about") >= support - 1))
-    known = near.join(pairs, ["entity", "term"], "left_semi").select("entity", "term", "context", "key").distinct()
-    pairs = materialize(known.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_contexts"), F.countDistinct("key").alias("n_both")).where(F.col("n_contexts") >= support))
-
-    wanted = materialize(pairs.select("term").distinct())
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    texts = found.where(F.size("entities") > 0).groupBy("key").agg(F.first("entities").alias("entities"), F.first("contexts").alias("contexts"), F.count("*").alias("copies"))
+    texts = materialize(texts)
+    near = texts.select("key", "copies", F.explode("contexts").alias("c"))
+    near = near.select("key", "copies", F.col("c.value").alias("entity"), F.xxhash64("c.words").alias("context"), "c.at", F.explode(located(F.col("c.words"), TERM)).alias("t"))
+    near = near.select("key", "copies", "entity", "context", F.lower("t.value").alias("term"), (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end"))
+    near = materialize(near)
+
+    held = texts.select("copies", F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
+    held = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     total = found.count()
-    scored = pairs.join(counts, "term").join(held, "entity")
-    information = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    revealing = scored.where(information >= disclosure * F.log(F.lit(total + 1.0) / F.col("n_entity"))).select("entity", "term")
+
+    def reveals(n_term: str) -> Column:
+        information = F.log(F.lit(float(total)) * F.col("n_both") / (F.col(n_term) * F.col("n_entity")))
+        return information >= disclosure * F.log(F.lit(total + 1.0) / F.col("n_entity"))
+
+    # A term is at least as frequent in the corpus as beside entities. What fails even by that count is common, and needs no other.
+    beside = near.groupBy("term", "key").agg(F.first("copies").alias("copies")).groupBy("term").agg(F.sum("copies").alias("n_beside"))
+    pairs = near.groupBy("entity", "term", "key").agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
+    pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_contexts"), F.sum("copies").alias("n_both")).where(F.col("n_contexts") >= support)
+    pairs = materialize(pairs.join(held, "entity").join(beside, "term").where(reveals("n_beside")))
+
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    counts = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    revealing = pairs.join(counts, "term").where(reveals("n_term")).select("entity", "term")
 
     spans = near.join(revealing, ["entity", "term"]).select("key", F.struct(F.lit("term").alias("kind"), F.col("term").alias("value"), "start", "end").alias("span"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("terms"))
