@@ -32,8 +32,8 @@ NO_RANK = np.iinfo(np.int32).max
 #: Words with more symbols are merged one by one with a heap: rounds would be many and mostly idle.
 LONG_WORD = 400
 #: Remembered pieces per worker, and characters encoded together; both only bound memory.
-MAX_PIECES = 400_000
-GROUP_CHARS = 4_000_000
+MAX_PIECES = 250_000
+GROUP_CHARS = 1_000_000
 
 #: The tokenizer's word pattern: English clitics, letter runs, single numerals, symbol runs.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -259,6 +259,13 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The arrays in short pieces, so that results leave the worker before the next ones are made."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 _LOADED: dict[int, WordBpe] = {}
 
 
@@ -289,7 +296,7 @@ def encode(text: Column, tokenizer) -> Column:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(tokenizer)
-        for texts in batches:
+        for texts in parts(batches):
             yield pa.array([x.astype("<u4").tobytes() for x in bpe.encode(texts.to_pylist())], pa.binary())
 
     return ids(text)
@@ -301,7 +308,7 @@ def decode(ids: Column, tokenizer) -> Column:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(tokenizer)
-        for packed in batches:
+        for packed in parts(batches):
             yield pa.array([bpe.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in packed], pa.string())
 
     return texts(ids)

@@ -59,7 +59,7 @@ def pieces_of(text: Column, tokenizer, capacity: int = SEQUENCE) -> Column:
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = bpe.loaded(tokenizer)
         kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens")]))
-        for texts in batches:
+        for texts in bpe.parts(batches):
             rows = []
             for ids in coder.encode(texts.to_pylist()):
                 ids = np.r_[ids, END_ID].astype("<u4")
