@@ -145,8 +145,9 @@ def links_of(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": key, "print": code})
 
     keys = materialize(prints.select("print").mapInArrow(keyed, "key bigint, print bigint"))
-    sizes = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    shared = keys.join(sizes, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    # Only keys with more members than a block are split; there are few of them, as each has thousands of rows.
+    large = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK))
+    shared = keys.join(large, "key", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int"))
     mine = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     compared = shared.select("key", "print", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     compared = compared.select("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "print")
