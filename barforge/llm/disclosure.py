@@ -33,6 +33,7 @@ KINDS = (*PATTERNS, "term")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: A term: a word of three letters or more.
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{N}])"
+SPANS = "array<struct<kind: string, value: string, start: int, end: int>>"
 #: Characters on each side of an entity in which terms count as its context.
 REACH = 60
 
@@ -144,7 +145,7 @@ def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFram
     found = materialize(found.withColumn(near, contexts(F.col("text"), F.col("entities"))).drop("text"))
     terms = revealing_terms(docs, found.select(F.col(key).alias("key"), "entities", F.col(near).alias("contexts")), disclosure, support)
     joined = found.join(terms.withColumnRenamed("key", key), key, "left")
-    none = F.array().cast("array<struct<kind: string, value: string, start: int, end: int>>")
+    none = F.array().cast(SPANS)
     return joined.select(*others, "entities", F.coalesce("terms", none).alias("terms"))
 
 
@@ -167,9 +168,8 @@ def sanitise(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> Data
     keyed = docs.select("text").withColumns({"key": text_key(F.col("text")), "entities": entities(F.col("text"))})
     found = materialize(keyed.withColumn("contexts", contexts(F.col("text"), F.col("entities"))).drop("text"))
     terms = materialize(revealing_terms(docs, found, disclosure, support))
-    spans = found.where(F.size("entities") > 0).select("key", "entities").dropDuplicates(["key"]).join(terms, "key", "left")
-    key, marks = unused(docs, "_text_key"), unused(docs, "_spans")
-    all_spans = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.concat("entities", "terms"))
-    spans = materialize(spans.select(F.col("key").alias(key), all_spans.alias(marks)))
-    changed = docs.withColumn(key, text_key(F.col("text"))).join(spans, key, "left")
+    # Entities are found again where they are masked, so that only the few texts with revealing terms need a join.
+    key, marks = unused(docs, "_text_key"), unused(docs, "_terms")
+    changed = docs.withColumn(key, text_key(F.col("text"))).join(terms.select(F.col("key").alias(key), F.col("terms").alias(marks)), key, "left")
+    changed = changed.withColumn(marks, F.concat(entities(F.col("text")), F.coalesce(F.col(marks), F.array().cast(SPANS))))
     return changed.withColumn("text", masked(F.col("text"), F.col(marks))).select(*docs.columns)
