@@ -2,19 +2,13 @@
 
 from barforge.functions.rounding import round_half_away, round_half_even
 from barforge.functions.timekeys import (
-    calendar_keys,
-    epoch_ms,
     from_epoch_ms,
     retention_cutoff,
-    utc_date,
 )
 
 __all__ = [
-    "calendar_keys",
-    "epoch_ms",
     "from_epoch_ms",
     "retention_cutoff",
     "round_half_away",
     "round_half_even",
-    "utc_date",
 ]

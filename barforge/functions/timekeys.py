@@ -8,30 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def from_epoch_ms(col: Column) -> Column:
-    """Epoch milliseconds -> TIMESTAMP."""
-    return F.timestamp_millis(col)
-
-
-def epoch_ms(col: Column) -> Column:
-    """TIMESTAMP -> epoch milliseconds (truncating sub-millisecond digits)."""
-    return F.unix_millis(col)
+#: The first and last millisecond of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def utc_date(col: Column) -> Column:
-    """UTC calendar date of a timestamp; the storage partition key of the fact tables."""
-    return F.to_date(col)
-
-
-def calendar_keys(col: Column) -> dict[str, Column]:
-    """Minute, hour, day, month and year starts of a timestamp, all as timestamps."""
-    return {
-        "minute": F.date_trunc("minute", col),
-        "hour": F.date_trunc("hour", col),
-        "day": F.date_trunc("day", col),
-        "month": F.date_trunc("month", col),
-        "year": F.date_trunc("year", col),
-    }
+def from_epoch_ms(col: Column) -> Column:
+    """Epoch milliseconds -> TIMESTAMP; NULL outside the years 1 to 9999, as for a time given in nanoseconds."""
+    return F.when(col.between(*CALENDAR_MS), F.timestamp_millis(col))
 
 
 def as_utc_datetime(value: dt.datetime | str | int) -> dt.datetime:

@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The dimension is joined by broadcast only while it has at most this many rows.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged
-    (a shuffle join, where adaptive execution splits skewed keys). The check reads at
-    most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def label_symbols(df: DataFrame, assets: DataFrame) -> DataFrame:
     """Add ``name`` and ``icon_url`` from the assets row with exactly the same symbol
-    (case and spaces count); NULL when none matches. Every input row is kept."""
+    (case and spaces count); NULL when none matches. Every input row is kept.
+
+    The planner broadcasts the dimension if its files are small enough, else it splits skewed symbols."""
     dim = assets.select(F.col("symbol").alias("_asset_symbol"), "name", "icon_url")
-    dim = bounded_broadcast(dim)
     j = df.join(dim, df["symbol"] == dim["_asset_symbol"], "left")
     return j.drop("_asset_symbol")

@@ -36,15 +36,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def schema_of(name: str):
     return _SCHEMAS[name]
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than
-    cores: JSON decoding is CPU-bound, and a few large row groups would otherwise run
-    on a few cores. Large inputs already have more splits than cores and pass through."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

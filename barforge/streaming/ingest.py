@@ -19,6 +19,7 @@ from barforge.sources import frames as frames_src
 from barforge.sources.records import ARRIVAL_ORDER, CARRIED, decode_trade_records
 from barforge.sources.warehouse import Warehouse
 from barforge.functions import json_members as J
+from barforge.functions.timekeys import from_epoch_ms
 from barforge.streaming.common import run_to_end, write_batch
 from barforge.streaming.publish import split_classified, to_records
 
@@ -44,7 +45,7 @@ def ingest_batch(
             write_batch(bad.select(*RECORD_QUARANTINE_COLUMNS), quarantine_folder, batch_id)
         valid = J.keep_rows(decoded, "_d", lambda d: d["is_valid"], CARRIED)
         valid = valid.select(*ARRIVAL_ORDER, *schemas.TRADE_COLUMNS)
-        new = dedup.new_first_arrivals(valid, _stored_near(wh, valid), list(key), ARRIVAL_ORDER)
+        new = dedup.new_first_arrivals(valid, wh.read("trades"), list(key), ARRIVAL_ORDER)
         new = materialize(new.select(*schemas.TRADE_COLUMNS))
     finally:
         decoded.unpersist()
@@ -57,14 +58,6 @@ def ingest_batch(
     return new
 
 
-def _stored_near(wh: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Stored trades restricted to id ranges covering the incoming ids: a micro-batch
-    then reads only row groups whose trade_id statistics overlap its ids."""
-    stored = wh.read("trades")
-    cond = dedup.key_range_filter(incoming, "trade_id", group="symbol")
-    return stored.where(F.lit(False)) if cond is None else stored.where(cond)
-
-
 def ingest_trade_topic(
     wh: Warehouse, records_stream: DataFrame, quarantine_folder: str, checkpoint: str,
     key: Sequence[str] = schemas.TRADE_KEY, metrics_folder: str | None = None,
@@ -108,9 +101,9 @@ def live_trades_from_frames(
             write_batch(rejects, quarantine_folder, batch_id)
             trades = wire.select(
                 "received_at", "frame_seq", "trade_id", "symbol", "price", "quantity",
-                F.timestamp_millis("trade_time").alias("trade_time"), "is_buyer_maker",
+                from_epoch_ms(F.col("trade_time")).alias("trade_time"), "is_buyer_maker",
             )
-            new = dedup.new_first_arrivals(trades, _stored_near(wh, trades), ["trade_id"], ["received_at", "frame_seq"])
+            new = dedup.new_first_arrivals(trades, wh.read("trades"), ["trade_id"], ["received_at", "frame_seq"])
             new = materialize(new.select(*schemas.TRADE_COLUMNS))
         finally:
             classified.unpersist()

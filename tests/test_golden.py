@@ -168,18 +168,6 @@ def test_merge_keeps_stored_open_and_takes_nulls(spark, trades):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
-def test_key_range_filter_covers_every_key(spark):
-    rows = [("A", i) for i in range(100, 200, 3)] + [("B", i) for i in range(10_000, 10_050)] + [("C", 5)]
-    df = spark.createDataFrame(rows, "symbol string, trade_id long")
-    cond = dedup.key_range_filter(df, "trade_id", group="symbol", max_ranges=2)
-    assert df.where(cond).count() == len(rows)
-    probe = spark.createDataFrame([(i,) for i in range(0, 20_000)], "trade_id long")
-    kept = {r[0] for r in probe.where(cond).collect()}
-    # Two ranges allowed: the smallest gap (5..100) is merged away, the wide one stays out.
-    assert {i for _, i in rows} <= kept and 50 in kept and 5000 not in kept
-    assert dedup.key_range_filter(df.limit(0), "trade_id") is None
-
-
 def test_audits_on_odd_candles(spark):
     from barforge.operators import audits
 
