@@ -85,7 +85,7 @@ def candles_from_bars(
     factor: float = HIGH_VOLUME_FACTOR,
     change_places: int = CHANGE_PLACES,
 ) -> DataFrame:
-    """Add price_change_pct and is_high_volume to trade bars.
+    """Add price_change_pct and is_high_volume to trade bars; further columns stay, at the end.
 
     The previous close is that of the symbol's previous bar in this input, across gaps;
     the mean volume is over all of the symbol's bars here, later ones included.
@@ -107,6 +107,7 @@ def candles_from_bars(
             F.col("close_price"), F.col("_prev.close_price"), lambda c: round_half_away(c, change_places)
         ).alias("price_change_pct"),
         high_volume(F.col("total_volume"), mean_volume, factor).alias("is_high_volume"),
+        *[c for c in bars.columns if c not in schemas.CANDLE_COLUMNS],
     )
 
 

@@ -43,7 +43,7 @@ def hourly_view_sql(view: str, source_table: str) -> str:
     """SQL that (re)creates ``view`` as the hourly rollup of ``source_table``; the view
     is stored as text, so every read re-plans against the table as it is then."""
     measures = ",\n    ".join(f"{sql} AS {name}" for name, sql in ROLLUP_SQL)
-    return f"""CREATE OR REPLACE TEMP VIEW {view} AS
+    return f"""CREATE OR REPLACE VIEW {view} AS
 SELECT
     date_trunc('hour', candle_time) AS candle_time,
     date_trunc('day', date_trunc('hour', candle_time)) AS day_start,

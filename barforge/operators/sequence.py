@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 _BUCKET = "_seq_bucket"
 
 
-def _bucketed(df: DataFrame, order: str, unit: str) -> DataFrame:
-    return df.withColumn(_BUCKET, F.date_trunc(unit, F.col(order)))
+def _bucketed(df: DataFrame, order: str, unit: str | int) -> DataFrame:
+    bucket = F.floor(F.col(order) / unit) if isinstance(unit, int) else F.date_trunc(unit, F.col(order))
+    return df.withColumn(_BUCKET, bucket)
 
 
 def _bucket_table(
@@ -54,12 +55,13 @@ def with_previous(
     order: str,
     values: Sequence[str],
     totals: Mapping[str, Column] | None = None,
-    unit: str = "day",
+    unit: str | int = "day",
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``values`` from the previous row of the same key by
     ``order`` (NULL for a key's first row; a struct of NULLs when the previous row's
     values are NULL). ``totals`` adds, per key, the sum of each expression over all of
-    the key's rows. ``order`` must be a timestamp and unique within a key.
+    the key's rows. ``order`` must be unique within a key: a timestamp, or a number with
+    the length of a bucket as ``unit``.
     """
     totals = dict(totals or {})
     carried = F.struct(*[F.col(v) for v in values])

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from barforge import schemas
 from barforge.functions.timekeys import retention_cutoff, ts_literal
 from barforge.operators import bars, dedup, klines, merge, rollups, volume
+from barforge.plans.trade_store import refresh_trade_bars, store_trades
 from barforge.session import materialize
 from barforge.sources import klines as klines_src
 from barforge.sources.records import ARRIVAL_ORDER, valid_trades
@@ -125,8 +126,18 @@ def _expire(wh: Warehouse, table: str, time_col: str, cutoff: dt.datetime) -> in
 
 
 def expire_trades(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> int:
-    """Drop stored trades older than ``as_of - keep``; returns trades removed."""
-    return _expire(wh, "trades", "trade_time", retention_cutoff(as_of, keep))
+    """Drop stored trades older than ``as_of - keep`` and their bars; returns trades removed."""
+    cutoff = retention_cutoff(as_of, keep)
+    removed = _expire(wh, "trades", "trade_time", cutoff)
+    minute = cutoff.replace(second=0, microsecond=0)
+    if minute == cutoff:
+        _expire(wh, "trade_bars", "candle_time", cutoff)
+    else:
+        # The minute that the cutoff splits is built again from the trades left in it.
+        following = minute + dt.timedelta(minutes=1)
+        _expire(wh, "trade_bars", "candle_time", following)
+        refresh_trade_bars(wh, wh.read_dates("trades", [minute.date()]).where(F.col("trade_time") < ts_literal(following)))
+    return removed
 
 
 def expire_candles(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> int:
@@ -138,17 +149,12 @@ def expire_candles(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> int:
 
 
 def publish_hourly_view(wh: Warehouse, view: str = HOURLY_VIEW) -> DataFrame:
-    """(Re)create the session view ``view`` over the hourly rollup of ``candles_1m``.
-
-    The view is defined by SQL text over the catalog table, so every read re-plans
-    against the table as it is then."""
-    wh.spark.sql(rollups.hourly_view_sql(view, wh.name("candles_1m")))
-    return wh.spark.table(view)
+    """(Re)create ``view`` in the warehouse's database over the hourly rollup of ``candles_1m``.
 
-
-def hourly_candles(wh: Warehouse) -> DataFrame:
-    """The hourly rollup of the current ``candles_1m`` as a DataFrame."""
-    return rollups.hourly_candles(wh.read("candles_1m"))
+    It is stored in the catalog as SQL text, so other sessions can read it and every read
+    re-plans against the table as it is then."""
+    wh.spark.sql(rollups.hourly_view_sql(wh.name(view), wh.name("candles_1m")))
+    return wh.spark.table(wh.name(view))
 
 
 # --- refresh cycle -------------------------------------------------------------------
@@ -160,9 +166,8 @@ def refresh_cycle(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> DataF
 
     Returns the step counts (step, row_count) the cycle reports.
     """
-    cutoff = retention_cutoff(as_of, keep)
-    trades_expired = _expire(wh, "trades", "trade_time", cutoff)
-    candles_expired = _expire(wh, "candles_1m", "candle_time", cutoff)
+    trades_expired = expire_trades(wh, as_of, keep)
+    candles_expired = expire_candles(wh, as_of, keep)
     counts = upsert_candles(wh, bars.minute_candles(wh.read("trades")))
     publish_hourly_view(wh)
     rows = [
@@ -279,7 +284,7 @@ def append_new_trades(wh: Warehouse, records: DataFrame, key=("trade_id",)) -> D
     """Append the new trades of a topic dump to ``trades``; returns the appended rows
     (checkpointed, so they stay the rows of this append after the table changes)."""
     new = materialize(new_trades_from_records(records, wh.read("trades"), key))
-    wh.append("trades", new)
+    store_trades(wh, new, new)
     return new
 
 

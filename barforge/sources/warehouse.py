@@ -8,8 +8,8 @@ Tables are external: they live under the warehouse root on shared storage and ar
 (re-)registered in the session catalog by ``ensure_tables``, which also discovers
 partitions written by earlier sessions. Rows are read and written only through
 Spark: merges are checkpointed first (a plan may not overwrite what it reads),
-then written with dynamic partition overwrite; whole expired dates are dropped
-with a static partition overwrite that selects no rows.
+then written with dynamic partition overwrite; whole expired dates are emptied
+with a static partition overwrite that selects no rows and leave the catalog.
 """
 
 from __future__ import annotations
@@ -163,7 +163,8 @@ class Warehouse:
         rows.write.insertInto(self.name(table), overwrite=True)
 
     def drop_dates(self, table: str, dates: list[dt.date]) -> None:
-        """Remove whole storage dates: a static partition overwrite with no rows."""
+        """Remove whole storage dates: a static partition overwrite with no rows takes their
+        files, then the catalog forgets them."""
         part, _ = schemas.PARTITION_COLUMNS[table]
         fields = schemas.TABLE_SCHEMAS[table].fields
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
@@ -172,6 +173,9 @@ class Warehouse:
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{d.isoformat()}') "
                 f"SELECT {empty} WHERE false"
             )
+        if dates:
+            gone = ", ".join(f"PARTITION ({part} = DATE'{d.isoformat()}')" for d in dates)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {gone}")
 
     # --- bootstrap -------------------------------------------------------------
 

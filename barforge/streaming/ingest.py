@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.operators import dedup
+from barforge.plans.trade_store import store_trades
 from barforge.session import materialize
 from barforge.sources import frames as frames_src
 from barforge.sources.records import ARRIVAL_ORDER, CARRIED, decode_trade_records
@@ -47,9 +48,9 @@ def ingest_batch(
         valid = valid.select(*ARRIVAL_ORDER, *schemas.TRADE_COLUMNS)
         new = dedup.new_first_arrivals(valid, wh.read("trades"), list(key), ARRIVAL_ORDER)
         new = materialize(new.select(*schemas.TRADE_COLUMNS))
+        store_trades(wh, new, valid)
     finally:
         decoded.unpersist()
-    wh.append("trades", new)
     if metrics_folder:
         appended = new.count()
         row = [(int(batch_id), seen["n"], seen["n"] - seen["v"], seen["v"], appended)]
@@ -104,10 +105,9 @@ def live_trades_from_frames(
                 from_epoch_ms(F.col("trade_time")).alias("trade_time"), "is_buyer_maker",
             )
             new = dedup.new_first_arrivals(trades, wh.read("trades"), ["trade_id"], ["received_at", "frame_seq"])
-            new = materialize(new.select(*schemas.TRADE_COLUMNS))
+            store_trades(wh, materialize(new.select(*schemas.TRADE_COLUMNS)), trades)
         finally:
             classified.unpersist()
-        wh.append("trades", new)
 
     run_to_end(frames_stream.writeStream.foreachBatch(run), checkpoint)
 

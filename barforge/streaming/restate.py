@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge import schemas
 from barforge.operators import bars
 from barforge.plans.jobs import upsert_candles
+from barforge.plans.trade_store import build_trade_bars
 from barforge.session import materialize
 from barforge.sources.records import valid_trades
 from barforge.sources.warehouse import Warehouse
@@ -23,49 +23,15 @@ from barforge.streaming.common import run_to_end
 from barforge.streaming.ingest import ingest_batch
 
 
-def build_trade_bars(wh: Warehouse) -> None:
-    """Fill ``trade_bars`` from all stored trades when it is empty."""
-    wh.ensure_tables()
-    if wh.dates("trade_bars"):
-        return
-    built = bars.minute_trade_bars(wh.read("trades"))
-    wh.overwrite_dates("trade_bars", built)
-
-
-def refresh_trade_bars(wh: Warehouse, batch_trades: DataFrame) -> None:
-    """Rebuild, from the stored trades, the bars of the (symbol, minute) pairs that
-    ``batch_trades`` touch. Rebuilding a minute is idempotent, so passing every valid
-    record of a batch (not only the trades it appended) repairs the bars when a batch
-    is replayed after failing between its append and this step."""
-    touched = materialize(
-        batch_trades.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
-        .select("symbol", F.date_trunc("minute", "trade_time").alias("candle_time"))
-        .distinct()
-    )
-    dates = sorted(r["d"] for r in touched.select(F.to_date("candle_time").alias("d")).distinct().collect())
-    if not dates:
-        return
-    trades = wh.read_dates("trades", dates)
-    minute = F.date_trunc("minute", "trade_time")
-    in_touched = trades.join(
-        touched, (trades["symbol"] == touched["symbol"]) & (minute == touched["candle_time"]), "left_semi"
-    )
-    rebuilt = bars.minute_trade_bars(in_touched)
-    stored = wh.read_dates("trade_bars", dates)
-    merged = stored.join(rebuilt.select(*schemas.CANDLE_KEY), schemas.CANDLE_KEY, "left_anti").unionByName(rebuilt)
-    wh.overwrite_dates("trade_bars", merged)
-
-
 def restate_batch(wh: Warehouse, records: DataFrame, quarantine_folder: str | None, batch_id: int,
                   factor: float = bars.HIGH_VOLUME_FACTOR) -> None:
     records = records.persist()
     try:
-        valid = materialize(valid_trades(records).select("symbol", "trade_time"))
+        symbols = materialize(valid_trades(records).select("symbol").where(F.col("symbol").isNotNull()).distinct())
         ingest_batch(wh, records, quarantine_folder, batch_id)
     finally:
         records.unpersist()
-    symbols = valid.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    refresh_trade_bars(wh, valid)
+    build_trade_bars(wh)
     affected = wh.read("trade_bars").join(symbols, "symbol", "left_semi")
     upsert_candles(wh, bars.candles_from_bars(affected, factor=factor))
 
@@ -76,7 +42,7 @@ def restate_late_trades(
 ) -> None:
     """Ingest the topic and keep ``candles_1m`` equal to candles built from all stored
     trades for every symbol the stream touches; resumes from ``checkpoint``."""
-    build_trade_bars(wh)
+    wh.ensure_tables()
 
     def run(batch: DataFrame, batch_id: int) -> None:
         restate_batch(wh, batch, quarantine_folder, batch_id, factor)

@@ -4,7 +4,8 @@ import datetime as dt
 
 from barforge import schemas
 from barforge.operators import bars
-from barforge.plans import jobs
+from barforge.plans import jobs, trade_store
+from barforge.sources.records import valid_trades
 from barforge.sources.warehouse import Warehouse
 from tests.test_golden import TRADES, t
 
@@ -36,7 +37,7 @@ def test_refresh_cycle_expires_then_rebuilds(spark):
     assert (b0["total_volume"], b0["trade_count"], b0["vwap"], b0["price_range"]) == (5.0, 2, 101.2, 4.0)
     assert ("DOGEUSDT", t(0, 0)) not in candles
     assert candles[("DOGEUSDT", t(1, 0))]["price_change_pct"] == 0.0
-    hourly = spark.table(jobs.HOURLY_VIEW).collect()
+    hourly = spark.table(wh.name(jobs.HOURLY_VIEW)).collect()
     assert sum(r["trade_count"] for r in hourly) == sum(r["trade_count"] for r in candles.values())
     before = sorted(map(tuple, wh.read("candles_1m").collect()))
     jobs.refresh_cycle(wh, AS_OF)
@@ -79,7 +80,7 @@ def test_late_trade_restates_candle_but_keeps_open(spark):
     from barforge.streaming import restate
 
     wh = _loaded(spark)
-    restate.build_trade_bars(wh)
+    trade_store.build_trade_bars(wh)
     # A made-up late trade for 00:00:01, delivered after the minute was stored.
     value = {"trade_id": 12, "symbol": "BTCUSDT", "price": 97.0, "quantity": 2.0,
              "trade_time": 1704067201000, "is_buyer_maker": True}
@@ -100,7 +101,7 @@ def test_hourly_view_follows_the_table(spark):
         [(t(30, 0), "BTCUSDT", 1.0, 1.0, 1.0, 1.0, 1.0, 3, 1.0, 0.0, 0.0, False)], schemas.CANDLES
     )
     jobs.upsert_candles(wh, extra)
-    after = spark.table("candles_1h_test").agg({"trade_count": "sum"}).first()[0]
+    after = spark.newSession().table(wh.name("candles_1h_test")).agg({"trade_count": "sum"}).first()[0]
     assert after == before + 3
 
 
@@ -119,14 +120,42 @@ def test_restatement_replay_repairs_bars(spark):
     from barforge.streaming import restate
 
     wh = _loaded(spark)
-    restate.build_trade_bars(wh)
+    trade_store.build_trade_bars(wh)
     value = {"trade_id": 13, "symbol": "BTCUSDT", "price": 95.0, "quantity": 1.0,
              "trade_time": 1704067202000, "is_buyer_maker": True}
     # A made-up record, appended as if a failed run had stored it before its bars were rebuilt.
     late = spark.createDataFrame(
         [(b"BTCUSDT", json.dumps(value).encode(), "spot-trades", 0, 2, t(5, 0), 0)], schemas.TRADE_RECORDS
     )
-    restate.ingest_batch(wh, late, None, 0)
+    wh.append("trades", valid_trades(late).select(*schemas.TRADE_COLUMNS))
     restate.restate_batch(wh, late, None, 0)
     c = {(r["symbol"], r["candle_time"]): r for r in wh.read("candles_1m").collect()}[("BTCUSDT", t(0, 0))]
     assert (c["low_price"], c["trade_count"]) == (95.0, 5)
+
+
+def test_retention_and_restatement_share_a_warehouse(spark):
+    import json
+
+    from barforge.streaming import restate
+
+    def record(trade_id, price, time, offset):
+        """A made-up topic record."""
+        value = {"trade_id": trade_id, "symbol": "BTCUSDT", "price": price, "quantity": 1.0,
+                 "trade_time": int((time - dt.datetime(1970, 1, 1)).total_seconds() * 1000), "is_buyer_maker": True}
+        return spark.createDataFrame([(b"BTCUSDT", json.dumps(value).encode(), "spot-trades", 0, offset, time, 0)], schemas.TRADE_RECORDS)
+
+    day = dt.timedelta(days=1)
+    wh = _loaded(spark)
+    restate.restate_batch(wh, record(20, 105.0, t(0, 0) + 2 * day, 1), None, 0)
+    jobs.refresh_cycle(wh, t(0, 30) + 8 * day)
+    assert dt.date(2024, 1, 1) not in wh.dates("trades") + wh.dates("candles_1m") + wh.dates("trade_bars")
+    jobs.append_new_trades(wh, record(21, 106.0, t(5, 0) + 2 * day, 2))
+    restate.restate_batch(wh, record(22, 107.0, t(9, 0) + 2 * day, 3), None, 1)
+    got = sorted(map(tuple, wh.read("candles_1m").collect()))
+    assert got == sorted(map(tuple, bars.minute_candles(wh.read("trades")).collect()))
+    assert [r[0] for r in got] == [t(m, 0) + 2 * day for m in (0, 5, 9)]
+    # A cutoff within a minute leaves the bar of the trades after it.
+    jobs.append_new_trades(wh, record(23, 90.0, t(5, 40) + 2 * day, 4))
+    jobs.expire_trades(wh, t(5, 30) + 9 * day)
+    left = {r["candle_time"]: r["open_price"] for r in wh.read("trade_bars").collect()}
+    assert left == {t(5, 0) + 2 * day: 90.0, t(9, 0) + 2 * day: 107.0}
