@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.operators.sequence import running_max_before
+from barforge.operators.sequence import running_max_before, with_previous
+from barforge.session import materialize
 from barforge.sources.records import ARRIVAL_ORDER, all_records, valid_trades
 
+#: Trade ids that are searched for gaps together.
+ID_RANGE = 1_000_000
 TRADE_FIELDS = ["symbol", "price", "quantity", "trade_time", "is_buyer_maker"]
 
 
@@ -107,3 +110,21 @@ def approx_trade_counts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("trade_id", rsd).alias("approx_trades"),
     )
+
+
+def lost_trade_ranges(trades: DataFrame) -> DataFrame:
+    """Runs of trade ids that no row of ``trades`` (symbol, trade_id, trade_time) holds, between two ids of a symbol.
+
+    An exchange numbers a symbol's trades without gaps, so these trades were lost and can be
+    requested again. Repeats count once. ``lost_after`` and ``lost_before`` are the times of the trades around
+    a run. The search for the previous id runs per symbol and range of ids, so no task holds a whole symbol.
+    """
+    known = trades.where("symbol IS NOT NULL AND trade_id IS NOT NULL")
+    known = materialize(known.groupBy("symbol", "trade_id").agg(F.min("trade_time").alias("trade_time")))
+    pairs = with_previous(known, ["symbol"], "trade_id", ["trade_id", "trade_time"], unit=ID_RANGE)
+    first = F.col("_prev.trade_id") + 1
+    return pairs.where(F.col("trade_id") > first).select(
+        "symbol", first.alias("first_id"), (F.col("trade_id") - 1).alias("last_id"),
+        (F.col("trade_id") - first).alias("missing"),
+        F.col("_prev.trade_time").alias("lost_after"), F.col("trade_time").alias("lost_before"),
+    )

@@ -1,7 +1,8 @@
 """Read-only queries over a data folder of exported tables.
 
 Each function takes ``(spark, folder)``, where ``folder`` holds ``<table>.parquet``
-files, and returns a lazy DataFrame with the documented columns.
+files, and returns a DataFrame with the documented columns. Those that use an intermediate
+result twice, like ``minute_candles``, write it to the shared folder when called.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.operators import anomaly, audits, bars, dedup, labels, monitoring, rollups, volume
+from barforge.operators import anomaly, audits, bars, dedup, labels, merge, monitoring, outcomes, rollups, volume
 from barforge.operators import klines as klines_ops
 from barforge.plans import jobs
 from barforge.sources import frames as frames_src
@@ -249,3 +250,29 @@ def kline_gaps(
     """Minutes the stored kline responses miss inside the backfill range, per symbol."""
     scanned = scan_kline_range(spark, folder, symbols, start_ms, end_ms)
     return klines_ops.kline_gaps(scanned, start_ms, end_ms)
+
+
+# --- history and signals ---------------------------------------------------------------
+
+
+def candle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One candle per symbol and minute from klines, trades and stored candles: the one that counted most trades."""
+    return merge.most_complete(
+        ("klines", derive_kline_metrics(spark, folder)),
+        ("trades", minute_candles(spark, folder)),
+        ("stored", read_table(spark, folder, "candles_1m")),
+    )
+
+
+def high_volume_outcomes(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (5, 15, 60)) -> DataFrame:
+    """How far prices move within each horizon (minutes) after high-volume candles and after ordinary ones."""
+    return outcomes.high_volume_outcomes(volume.reflag_high_volume(read_table(spark, folder, "candles_1m")), horizons)
+
+
+def lost_trade_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of trade ids missing from stored trades, topic and frames alike, to request again."""
+    columns = ["symbol", "trade_id", "trade_time"]
+    stored = read_table(spark, folder, "trades").select(*columns)
+    topic = records_src.valid_trades(read_table(spark, folder, "trade_records")).select(*columns)
+    landed = frames_src.wire_to_trades(normalize_frames(spark, folder)).select(*columns)
+    return monitoring.lost_trade_ranges(stored.unionByName(topic).unionByName(landed))

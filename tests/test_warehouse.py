@@ -159,3 +159,23 @@ def test_retention_and_restatement_share_a_warehouse(spark):
     jobs.expire_trades(wh, t(5, 30) + 9 * day)
     left = {r["candle_time"]: r["open_price"] for r in wh.read("trade_bars").collect()}
     assert left == {t(5, 0) + 2 * day: 90.0, t(9, 0) + 2 * day: 107.0}
+
+
+def test_days_run_in_one_warehouse(spark, sf0001, tmp_path):
+    from barforge.plans import operation
+    from barforge.sources.tables import read_table
+
+    wh = Warehouse.scratch(spark)
+    wh.import_folder(sf0001, ("trades", "candles_1m"))
+    records = read_table(spark, sf0001, "trade_records")
+    last = records.selectExpr("date(max(timestamp))").first()[0]
+    counts = operation.run_days(wh, records, str(tmp_path / "quarantine")).collect()
+    assert counts[-1]["day"] == last
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == records.count() - valid_trades(records).count() > 0
+    oldest = dt.datetime.combine(last, dt.time()) - dt.timedelta(days=6)
+    candles = {(r["symbol"], r["candle_time"]): r for r in wh.read("candles_1m").collect()}
+    assert min(time for _, time in candles) >= oldest
+    for r in bars.minute_candles(wh.read("trades")).collect():
+        stored = candles[r["symbol"], r["candle_time"]]
+        assert all(r[c] == stored[c] for c in schemas.CANDLE_COLUMNS if c != "open_price")
+    assert wh.spark.table(wh.name(jobs.HOURLY_VIEW)).agg({"trade_count": "sum"}).first()[0] == sum(r["trade_count"] for r in candles.values())
