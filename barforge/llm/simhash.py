@@ -145,8 +145,14 @@ def links_of(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": key, "print": code})
 
     keys = materialize(prints.select("print").mapInArrow(keyed, "key bigint, print bigint"))
-    # Only keys with more members than a block are split; there are few of them, as each has thousands of rows.
-    large = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK))
+    # Only keys with more members than a block are split. Keys of a print share few places (two blocks as they are),
+    # so places are counted over all keys, and single keys only in places that are crowded enough to hold a large one.
+    side = 1 << 34
+    place = F.shiftright("key", 12)
+    crowded = keys.where(F.col("key").bitwiseAND(side) == 0).groupBy(place.alias("place")).agg(F.count("*").alias("n"))
+    crowded = materialize(crowded.where(F.col("n") > BLOCK).select("place"))
+    placed = keys.select("key", place.bitwiseAND(~(side >> 12)).alias("place")).join(crowded, "place", "left_semi")
+    large = materialize(placed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK))
     shared = keys.join(large, "key", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int"))
     mine = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     compared = shared.select("key", "print", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))

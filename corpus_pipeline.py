@@ -30,10 +30,11 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
+    """Keeps the document with the smallest id of each near-duplicate group, and documents without an id."""
     groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first_id"))
+    # A hash table of ids for each partition: sorting whole texts for a merge join would spill them.
+    return docs.join(first.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
