@@ -249,7 +249,11 @@ def kline_gaps(
 ) -> DataFrame:
     """Minutes the stored kline responses miss inside the backfill range, per symbol."""
     scanned = scan_kline_range(spark, folder, symbols, start_ms, end_ms)
-    return klines_ops.kline_gaps(scanned, start_ms, end_ms)
+    if symbols is None:
+        requested = read_table(spark, folder, "kline_pages")
+    else:
+        requested = spark.createDataFrame([(s.strip().upper(),) for s in symbols], "symbol string")
+    return klines_ops.kline_gaps(scanned, requested, start_ms, end_ms)
 
 
 # --- history and signals ---------------------------------------------------------------
