@@ -162,6 +162,17 @@ def test_lines_of_many_sites_go_but_copies_stay_whole(spark):
     assert boilerplate.remove_shared_lines(documents(spark, texts), sites=13).where("text like '%newsletter%'").count() == 25
 
 
+def test_shared_lines_go_from_short_pages_and_stay_in_syndicated_texts(spark):
+    notice, story = "All of this long notice stands on every one of our pages", "first line of a story\nsecond line of a story"
+    texts = [f"{notice}\npage {i}" for i in range(12)] + [f"{story}\n{notice}" if i % 2 else story for i in range(12)] + [f"{story}\nseen here"] + [f"first line of a story\nby {i}" for i in range(12)]
+    texts += [f"Contact\nown {i}" for i in range(12)] + ["Contact\n\nfirst line of a story"]
+    clean = boilerplate.remove_shared_lines(documents(spark, texts), removed="gone").toPandas().set_index("score").sort_index()
+    assert clean["text"][:12].tolist() == [f"page {i}" for i in range(12)] and clean["gone"][:12].eq(1).all()
+    # The story is on twelve sites, with the notice on only six of them.
+    assert clean["text"][12] == story and clean["gone"][12] == 0 and clean["text"][13] == "" and clean["gone"][13] == 3
+    assert clean["text"][24] == "seen here" and clean["text"][len(texts) - 1] == "" and clean["gone"][len(texts) - 1] == 2
+
+
 def test_article_text_without_page_furniture():
     prose = "The cat sat on the mat and it was the best of all the mats that were in the house of the man."
     page = f"""<html><head><title>T</title><script>if (a < b) "<p>no</p>"</script></head><body><nav><a href=/>Home</a></nav>
