@@ -13,6 +13,8 @@ is exclusive. Null texts are empty texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,20 +151,28 @@ def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFram
     return joined.select(*others, "entities", F.coalesce("terms", none).alias("terms"))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<EMAIL>``. Of overlapping spans the first counts."""
+def replaced(text: Column, spans: Column, new: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
+    """The text with ``new`` of each span in its place. No character of any span stays: where a span goes on
+    after the end of an earlier one, ``rest`` of the number of further characters takes their place. Of equal starts the longest span comes first.
+    """
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def replace(acc: Column, s: Column) -> Column:
         between = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        new = F.struct(s["end"].alias("at"), F.concat(acc["done"], between, F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("done"))
-        return F.when(s["start"] >= acc["at"], new).otherwise(acc)
+        apart = F.struct(s["end"].alias("at"), F.concat(acc["done"], between, new(s)).alias("done"))
+        longer = F.struct(s["end"].alias("at"), F.concat(acc["done"], rest(s["end"] - acc["at"])).alias("done"))
+        return F.when(s["start"] >= acc["at"], apart).when(s["end"] > acc["at"], longer).otherwise(acc)
 
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
     whole = F.aggregate(by_start, start, replace, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
     return F.when(text.isNotNull() & (F.size(spans) > 0), whole).otherwise(text)
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans become one, of the first one's kind."""
+    return replaced(text, spans, lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")), lambda n: F.lit(""))
+
+
 def sanitise(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """``docs`` with entities and revealing terms in ``text`` replaced by their kind. Other columns and null texts stay."""
     keyed = docs.select("text").withColumns({"key": text_key(F.col("text")), "entities": entities(F.col("text"))})

@@ -154,6 +154,16 @@ def test_personal_data_is_masked_with_the_terms_that_reveal_it(spark):
     assert [(s["kind"], s["start"]) for s in found["entities"]] == [("ip", texts[9].index("10.0.0.25;")), ("card", 5), ("phone", texts[9].index("+"))]
 
 
+def test_entities_are_masked_whole_where_spans_overlap(spark):
+    rng = random.Random(6)
+    filler = "please write again today about the green house by the water soon".split()
+    texts = [" ".join([*rng.choices(filler, k=9), "anna +1 555 010 9999 anna.k99@mail.example", *rng.choices(filler, k=9)]) for _ in range(5)]
+    texts += ["10.0.0.25@mail.example or +1 555 0109999.k@mail.example", *(" ".join(rng.choices(filler, k=40)) for _ in range(200))]
+    clean = disclosure.sanitise(documents(spark, texts)).toPandas().set_index("score")["text"]
+    assert all("<TERM> <PHONE> <EMAIL>" in clean[i] for i in range(5))
+    assert clean[5] == "<EMAIL> or <PHONE>"
+
+
 def test_lines_of_many_sites_go_but_copies_stay_whole(spark):
     texts = [f"own words of page {i} which are long enough\n  Read our newsletter \nmore of page {i}" for i in range(24)] + ["Read our newsletter", None, ""]
     clean = boilerplate.remove_shared_lines(documents(spark, texts), removed="gone").toPandas().set_index("score")
