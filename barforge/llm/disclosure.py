@@ -1,11 +1,11 @@
 """Personal data in texts, and the words around it that give it away.
 
 E-mail addresses, IP addresses, payment card numbers and phone numbers are found by
-pattern and checked (value ranges, Luhn digit, digit counts). Some words near such an
-entity reveal it even when it is masked, say a name that only ever stands beside one address.
+pattern and checked (value ranges, Luhn digit, digit counts). Some words of the texts with such an
+entity reveal it even when it is masked, say a name that only ever stands in letters with one address.
 How strongly a term reveals an entity is measured over the whole corpus: the pointwise mutual
 information of the two, as a share of the entity's own information content. Terms above
-the threshold that are seen with the entity in several different contexts become spans too.
+the threshold that share several different texts with the entity become spans too, wherever they stand.
 
 Everything is a Spark SQL expression, join or aggregation. Positions count code points, the end
 is exclusive. Null texts are empty texts.
@@ -36,13 +36,12 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: A term: a word of three letters or more.
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{N}])"
 SPANS = "array<struct<kind: string, value: string, start: int, end: int>>"
-#: Characters on each side of an entity in which terms count as its context.
-REACH = 60
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches as array<struct<value, start, end>>, from the lengths of the matches and of what lies between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     sizes = F.zip_with(F.transform(F.split(text, pattern), F.length), F.transform(found, F.length), lambda gap, size: F.struct(gap.alias("gap"), size.alias("size")))
     # Each start is the last end and the gap after it.
     ends = F.aggregate(F.slice(sizes, F.lit(1), F.size(found)), F.array(F.lit(0)), lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x["gap"] + x["size"])))
@@ -83,57 +82,77 @@ def entities(text: Column) -> Column:
     return F.concat(*map(of_kind, PATTERNS))
 
 
-def contexts(text: Column, found: Column) -> Column:
-    """The text before and after each entity, whole words only: array<struct<value, words, at>>."""
-    text = F.coalesce(text, F.lit(""))
+def replaced(text: Column, spans: Column, new: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
+    """The text with ``new`` of each span in its place. No character of any span stays: where a span goes on
+    after the end of an earlier one, ``rest`` of the number of further characters takes their place. Of equal starts the longest span comes first.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def replace(acc: Column, s: Column) -> Column:
+        between = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
+        apart = F.struct(s["end"].alias("at"), F.concat(acc["done"], between, new(s)).alias("done"))
+        longer = F.struct(s["end"].alias("at"), F.concat(acc["done"], rest(s["end"] - acc["at"])).alias("done"))
+        return F.when(s["start"] >= acc["at"], apart).when(s["end"] > acc["at"], longer).otherwise(acc)
+
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    whole = F.aggregate(by_start, start, replace, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(text.isNotNull() & (F.size(spans) > 0), whole).otherwise(text)
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans become one, of the first one's kind."""
+    return replaced(text, spans, lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")), lambda n: F.lit(""))
 
-    def around(span: Column, after: bool) -> Column:
-        first = span["end"] if after else F.greatest(span["start"] - REACH, F.lit(0))
-        near = F.substring(text, first + 1, F.lit(REACH) if after else span["start"] - first)
-        # A word that the window cuts is blanked, which leaves all positions as they are.
-        cut = F.regexp_extract(near, r"\S*$" if after else r"^\S*", 0)
-        blank = F.repeat(F.lit(" "), F.length(cut))
-        whole = F.concat(F.substring(near, F.lit(1), F.length(near) - F.length(cut)), blank) if after else F.concat(blank, F.substring(near, F.length(cut) + 1, F.length(near)))
-        edge = F.length(text) <= first + REACH if after else first == 0
-        return F.struct(span["value"].alias("value"), F.when(edge, near).otherwise(whole).alias("words"), first.alias("at"))
 
-    return F.concat(F.transform(found, lambda s: around(s, False)), F.transform(found, lambda s: around(s, True)))
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces for the characters of all spans, which leaves other positions as they are."""
+    return replaced(text, spans, lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]), lambda n: F.repeat(F.lit(" "), n))
+
+
+def words_of(text: Column, found: Column) -> Column:
+    """The text's different terms outside its entities, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(blanked(text, found), F.lit(TERM), F.lit(0)), F.lower))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
-    """Spans of terms that reveal an entity: key, terms (array<struct<kind, value, start, end>>).
+    """Spans of terms that reveal an entity, in all texts that hold them: key, terms (array<struct<kind, value, start, end>>).
 
-    ``found`` has one row per text of ``docs`` with its ``key``, ``entities`` and ``contexts``. A term counts
+    ``found`` has one row per text of ``docs`` with its ``key``, ``entities`` and ``words``. A term counts
     as revealing where its mutual information with the entity reaches the share ``disclosure`` of the
-    entity's information content, over at least ``support`` different contexts. Copied texts are one context.
+    entity's information content, over at least ``support`` different texts that hold both.
     """
-    texts = found.where(F.size("entities") > 0).groupBy("key").agg(F.first("entities").alias("entities"), F.first("contexts").alias("contexts"), F.count("*").alias("copies"))
-    texts = materialize(texts)
-    near = texts.select("key", "copies", F.explode("contexts").alias("c"))
-    near = near.select("key", "copies", F.col("c.value").alias("entity"), F.xxhash64("c.words").alias("context"), "c.at", F.explode(located(F.col("c.words"), TERM)).alias("t"))
-    near = near.select("key", "copies", "entity", "context", F.lower("t.value").alias("term"), (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end"))
-    near = materialize(near)
-
-    held = texts.select("copies", F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
-    held = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     total = found.count()
 
-    def reveals(n_term: str) -> Column:
-        information = F.log(F.lit(float(total)) * F.col("n_both") / (F.col(n_term) * F.col("n_entity")))
+    def reveals(n_both: Column) -> Column:
+        information = F.log(F.lit(float(total)) * n_both / (F.col("n_term") * F.col("n_entity")))
         return information >= disclosure * F.log(F.lit(total + 1.0) / F.col("n_entity"))
 
-    # A term is at least as frequent in the corpus as beside entities. What fails even by that count is common, and needs no other.
-    beside = near.groupBy("term", "key").agg(F.first("copies").alias("copies")).groupBy("term").agg(F.sum("copies").alias("n_beside"))
-    pairs = near.groupBy("entity", "term", "key").agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
-    pairs = pairs.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_contexts"), F.sum("copies").alias("n_both")).where(F.col("n_contexts") >= support)
-    pairs = materialize(pairs.join(held, "entity").join(beside, "term").where(reveals("n_beside")))
-
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    revealing = pairs.join(counts, "term").where(reveals("n_term")).select("entity", "term")
-
-    spans = near.join(revealing, ["entity", "term"]).select("key", F.struct(F.lit("term").alias("kind"), F.col("term").alias("value"), "start", "end").alias("span"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("terms"))
+    held = found.select("key", F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
+    held = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("copies")))
+    often = held.groupBy("entity").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_entity")).where(F.col("n_texts") >= support)
+    held = materialize(held.join(often.drop("n_texts"), "entity"))
+    most = held.agg(F.max("n_entity")).first()[0] or 1
+
+    # A term and an entity share at most as many texts as the rarer one has. What fails even by that count is too common.
+    counts = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
+    counts = counts.withColumn("n_entity", F.lit(most)).where((F.col("n_term") <= most) | reveals(F.col("n_entity"))).drop("n_entity")
+    beside = found.join(held.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+    beside = materialize(beside.select("key", F.explode("words").alias("term")).join(counts, "term"))
+    pairs = held.join(beside, "key").where(reveals(F.least("n_term", "n_entity")))
+    pairs = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
+    revealing = materialize(pairs.where((F.col("n_texts") >= support) & reveals(F.col("n_both"))).select("term").distinct())
+
+    marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
+    marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
+    texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(marks, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("marks").alias("marks"))
+    # Stored, as the positions take several passes over the text between entities.
+    texts = materialize(texts.select("key", "marks", "text", entities(F.col("text")).alias("found")))
+    texts = materialize(texts.select("key", "marks", blanked(F.col("text"), F.col("found")).alias("text")))
+    spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.array_contains("marks", F.lower(x))))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(spelled, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    texts = materialize(texts.select("key", "text", pattern.alias("pattern")))
+    spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(F.lit("term").alias("kind"), F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
+    return materialize(texts.select("key", spans.alias("terms")))
 
 
 def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -142,42 +161,20 @@ def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFram
     Both are array<struct<kind, value, start, end>>, empty where nothing is found. Columns of these names are replaced.
     """
     others = [c for c in docs.columns if c.lower() not in ("text", "entities", "terms")]
-    key, near = unused(docs, "_text_key"), unused(docs, "_contexts")
+    key, words = unused(docs, "_text_key"), unused(docs, "_words")
     found = docs.select(*others, "text", text_key(F.col("text")).alias(key), entities(F.col("text")).alias("entities"))
-    found = materialize(found.withColumn(near, contexts(F.col("text"), F.col("entities"))).drop("text"))
-    terms = revealing_terms(docs, found.select(F.col(key).alias("key"), "entities", F.col(near).alias("contexts")), disclosure, support)
+    found = materialize(found.withColumn(words, words_of(F.col("text"), F.col("entities"))).drop("text"))
+    terms = revealing_terms(docs, found.select(F.col(key).alias("key"), "entities", F.col(words).alias("words")), disclosure, support)
     joined = found.join(terms.withColumnRenamed("key", key), key, "left")
     none = F.array().cast(SPANS)
     return joined.select(*others, "entities", F.coalesce("terms", none).alias("terms"))
 
 
-def replaced(text: Column, spans: Column, new: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
-    """The text with ``new`` of each span in its place. No character of any span stays: where a span goes on
-    after the end of an earlier one, ``rest`` of the number of further characters takes their place. Of equal starts the longest span comes first.
-    """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def replace(acc: Column, s: Column) -> Column:
-        between = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        apart = F.struct(s["end"].alias("at"), F.concat(acc["done"], between, new(s)).alias("done"))
-        longer = F.struct(s["end"].alias("at"), F.concat(acc["done"], rest(s["end"] - acc["at"])).alias("done"))
-        return F.when(s["start"] >= acc["at"], apart).when(s["end"] > acc["at"], longer).otherwise(acc)
-
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    whole = F.aggregate(by_start, start, replace, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(text.isNotNull() & (F.size(spans) > 0), whole).otherwise(text)
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans become one, of the first one's kind."""
-    return replaced(text, spans, lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")), lambda n: F.lit(""))
-
-
 def sanitise(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """``docs`` with entities and revealing terms in ``text`` replaced by their kind. Other columns and null texts stay."""
     keyed = docs.select("text").withColumns({"key": text_key(F.col("text")), "entities": entities(F.col("text"))})
-    found = materialize(keyed.withColumn("contexts", contexts(F.col("text"), F.col("entities"))).drop("text"))
-    terms = materialize(revealing_terms(docs, found, disclosure, support))
+    found = materialize(keyed.withColumn("words", words_of(F.col("text"), F.col("entities"))).drop("text"))
+    terms = revealing_terms(docs, found, disclosure, support)
     # Entities are found again where they are masked, so that only the few texts with revealing terms need a join.
     key, marks = unused(docs, "_text_key"), unused(docs, "_terms")
     changed = docs.withColumn(key, text_key(F.col("text"))).join(terms.select(F.col("key").alias(key), F.col("terms").alias(marks)), key, "left")

@@ -154,6 +154,19 @@ def test_personal_data_is_masked_with_the_terms_that_reveal_it(spark):
     assert [(s["kind"], s["start"]) for s in found["entities"]] == [("ip", texts[9].index("10.0.0.25;")), ("card", 5), ("phone", texts[9].index("+"))]
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    rng = random.Random(5)
+    filler = "please write again today about the green house by the water soon".split()
+    letters = [" ".join(["Dear Zebulon", *rng.choices(filler, k=40), "zq.one@mail.example.com"]) for _ in range(5)]
+    texts = [*letters, "Zebulon was here", *(" ".join(rng.choices(filler, k=40)) for _ in range(200))]
+    docs = documents(spark, texts)
+    clean = disclosure.sanitise(docs).toPandas().set_index("score")["text"]
+    assert "Zebulon" not in "".join(clean) and clean[5] == "<TERM> was here" and clean[0].endswith(" <EMAIL>")
+    found = disclosure.find(docs).where("score = 5").first()
+    assert [(s["value"], s["start"], s["end"]) for s in found["terms"]] == [("zebulon", 0, 7)]
+    assert disclosure.sanitise(docs.limit(0)).count() == 0
+
+
 def test_entities_are_masked_whole_where_spans_overlap(spark):
     rng = random.Random(6)
     filler = "please write again today about the green house by the water soon".split()
