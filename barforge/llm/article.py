@@ -29,6 +29,10 @@ STOP_WORDS = frozenset(
 #: Elements that hold no text of the page, and elements that hold page furniture.
 SILENT = frozenset("script style template noscript svg math iframe object canvas head select textarea title".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset".split())
+#: Elements whose content is no markup: only their own end tag ends them.
+RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "textarea", "title")}
+#: Elements that can stand in a head. Any other ends it, as its end tag is optional. Images stand in its noscript elements.
+IN_HEAD = frozenset("base basefont bgsound img link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class names, ids and roles that mark page furniture.
@@ -64,8 +68,16 @@ def blocks_of(page: str) -> list[Block]:
     silent = ""
     blocks: list[Block] = []
     block = Block(False, False, False)
-    for token in TOKEN.finditer(page):
+    at = 0
+    while token := TOKEN.match(page, at):
+        at = token.end()
         raw, name = token[0], (token[1] or "").lower()
+        if name in RAW_END and raw[1] != "/" and not raw.endswith("/>"):
+            end = RAW_END[name].search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        if silent == "head" and name and raw[1] != "/" and name not in IN_HEAD:
+            silent = ""
         if silent:
             if name == silent and raw[1] == "/":
                 silent = ""
@@ -85,13 +97,13 @@ def blocks_of(page: str) -> list[Block]:
             block.parts.append(" ")
             continue
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), -1)
-            if at >= 0:
-                for tag, mark in stack[at:]:
+            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), -1)
+            if opened >= 0:
+                for tag, mark in stack[opened:]:
                     bad -= mark
                     article -= tag in ("article", "main")
                     links -= tag == "a"
-                del stack[at:]
+                del stack[opened:]
         elif name not in VOID and not raw.endswith("/>"):
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 bad -= stack.pop()[1]  # these close the one before them

@@ -205,6 +205,14 @@ def test_article_text_without_page_furniture():
     assert article.main_text(None) == article.main_text("") == ""
 
 
+def test_scripts_and_open_heads_hide_no_article():
+    prose = "The cat sat on the mat and it was the best of all the mats that were in the house of the man."
+    script = "<script>for(i=0;i<a.length;i++){f(i)}</script>"
+    assert article.main_text(f"<html><head><title>a <b</title></head><body>{script}<article><p>{prose}</p></article>{script}</body>") == prose
+    assert article.main_text(f"<html><head><meta charset=utf-8><title>T</title>{script}<body><article><p>{prose}</p></article>") == prose
+    assert article.main_text(f"<head><title>T</title><article><p>{prose}</p></article>") == prose
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, rng.normal(size=9).round(1).tolist()) for i in range(300)] + [(i, [0.5] * 9) for i in range(300, 340)]
