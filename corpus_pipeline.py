@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm import boilerplate, bpe, disclosure, language, packing, simhash
-from barforge.session import fresh_folder
+from barforge.llm.columns import unused
+from barforge.session import fresh_folder, materialize
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -30,11 +31,15 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, and documents without an id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first_id"))
-    # A hash table of ids for each partition: sorting whole texts for a merge join would spill them.
-    return docs.join(first.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select(*docs.columns)
+    """Keeps one document of each near-duplicate group: the one with the smallest id, or any where no id is set or several rows share it."""
+    row = unused(docs, "_row")
+    # Stored, so that every later read sees the same numbers.
+    docs_by_row = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = simhash.near_duplicates(docs_by_row.select(rank.alias("doc_id"), "text"))
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("first_row"))
+    # A hash table of rows for each partition: sorting whole texts for a merge join would spill them.
+    return docs_by_row.join(first.hint("shuffle_hash"), F.col(row) == F.col("first_row"), "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

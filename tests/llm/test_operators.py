@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barforge.llm import article, boilerplate, bpe, disclosure, language, neighbours, packing, rules, simhash, topk
 
 ODD_TEXTS = [None, "", " \n\t ", "a", "é" * 3000, "same text here again", "same text here again", "don't 42 <|endoftext|> ΣΑΣ 日本 😀", "x " * 20_000]
@@ -122,6 +123,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    rows = [(7, "one text that was loaded twice"), (7, "one text that was loaded twice"), (9, "one text that was loaded twice"), (None, "one text that was loaded twice")]
+    rows += [(None, "another text without any id at all")] * 3 + [(5, "a third text that stands alone here")]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[7]], key=str)
+
+
 def test_fingerprints_four_bits_apart_share_a_key():
     rng = np.random.default_rng(0)
     patterns = simhash.golay_patterns()
