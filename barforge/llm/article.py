@@ -5,7 +5,8 @@ the share of its characters inside links and the share of stop words in it: long
 prose is good, menus and notices are bad, and short blocks stay undecided. The second
 pass gives undecided blocks the label of their nearest decided neighbours. Blocks inside page
 furniture (navigation, footers, forms, comment sections and the like, by tag, role or class
-name) are bad from the start; scripts, styles and markup never become text.
+name) are bad from the start; scripts, styles and markup never become text. Pages with hardly any
+listed stop word are in other languages: there, length and links alone decide.
 
 Null and empty pages give an empty string.
 """
@@ -123,8 +124,20 @@ def blocks_of(page: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
-def first_pass(block: Block) -> bool | None:
-    """Good, bad, or None where a block is too short to tell."""
+def density_of(text: str) -> float:
+    """The share of listed stop words."""
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def has_listed_language(blocks: list[Block]) -> bool:
+    """Whether the longer blocks outside page furniture hold more than a few listed stop words, weighted by length."""
+    texts = [b.text for b in blocks if not b.bad and len(b.text) >= SHORT and b.linked <= MOST_LINKED * len(b.text)]
+    return sum(len(t) * density_of(t) for t in texts) >= LOW_DENSITY / 2 * sum(map(len, texts))
+
+
+def first_pass(block: Block, listed: bool = True) -> bool | None:
+    """Good, bad, or None where a block is too short to tell. Stop words count only if the page's language is ``listed``."""
     if block.bad or not block.article and ("©" in block.text or "all rights reserved" in block.text.lower()):
         return False
     size = len(block.text)
@@ -132,8 +145,9 @@ def first_pass(block: Block) -> bool | None:
         return False
     if size < SHORT:
         return None
-    words = WORD.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    if not listed:
+        return True
+    density = density_of(block.text)
     if density >= HIGH_DENSITY or size >= LONG and density >= LOW_DENSITY:
         return True
     # Prose-length blocks without stop words may be tables or code inside an article, or keyword lists outside one.
@@ -143,7 +157,8 @@ def first_pass(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line."""
     blocks = blocks_of(page or "")
-    labels = [first_pass(b) for b in blocks]
+    listed = has_listed_language(blocks)
+    labels = [first_pass(b, listed) for b in blocks]
     # Page furniture is told by its markup, so it says nothing about what stands beside it.
     decided = [i for i, x in enumerate(labels) if x is not None and not blocks[i].bad]
     good = []

@@ -221,6 +221,12 @@ def test_scripts_and_open_heads_hide_no_article():
     assert article.main_text(f"<head><title>T</title><article><p>{prose}</p></article>") == prose
 
 
+def test_prose_in_languages_without_listed_stop_words():
+    for prose in ("Кошка сидела на коврике у окна и смотрела, как во дворе медленно падает первый снег этой зимы.", "猫坐在窗边的垫子上看着院子里慢慢落下的今年冬天的第一场雪。" * 4):
+        page = f"<body><nav><a href=/>Home</a></nav><div><p>{prose}</p><p>2027</p><p>{prose}</p></div><footer>{prose}</footer>"
+        assert article.main_text(page) == f"{prose}\n2027\n{prose}"
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, rng.normal(size=9).round(1).tolist()) for i in range(300)] + [(i, [0.5] * 9) for i in range(300, 340)]
