@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import article, boilerplate, bpe, disclosure, language, neighbours, packing, rules, simhash, topk
+from barforge.llm import alignment, article, boilerplate, bpe, disclosure, language, manifest, neighbours, packing, phrases, rules, simhash, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     vectors = table(spark, folder, "embeddings")
     return topk.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, and whether a check notices that ``n_chars`` was raised by one in about a seventh of them."""
+    docs = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    raised = [(F.col(c).cast("decimal(38,0)") + 1) if c == "n_chars" else F.col(c) for c in columns]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, manifest.row_hash(raised))
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"), manifest.row_hash([F.col(c) for c in columns]).alias("digest"), tampered.alias("candidate"))
+    return manifest.prove(leaves).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of ten words that benchmark items hold too, and which items these are."""
+    found = phrases.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how common their links are in the corpus."""
+    return alignment.agreement(table(spark, folder, "documents"), alignment.read_vocabularies(spark))
