@@ -39,7 +39,7 @@ from barforge.llm.bpe import byte_characters, rows_of
 from barforge.session import materialize
 
 #: Bytes of text aligned together, and steps of a piece of the merge path.
-SLICE = 8_000_000
+SLICE = 3_000_000
 STEPS = 512
 #: Longer parts may hold white space of a length that tiktoken's pattern can't match.
 LONG_PART = 5000
