@@ -137,9 +137,9 @@ class Aligner:
     def align(self, parts: pa.Array) -> Aligned:
         """Aligns parts, each with a space before it."""
         sizes, parts = pc.binary_length(parts).to_numpy().astype(np.int64) + 1, parts.to_pylist()
-        # Long parts alone, the others in groups of some kilobytes.
+        # Long parts alone, and those with white space at an end, which would meet the next part's space; the others in groups of some kilobytes.
         runs = np.cumsum(np.where(sizes > LONG_PART, LONG_PART, sizes)) // LONG_PART
-        alone = sizes > LONG_PART
+        alone = (sizes > LONG_PART) | np.fromiter((part.strip() != part for part in parts), bool, len(parts))
         cuts = np.flatnonzero((np.diff(runs, prepend=-1) > 0) | alone | np.r_[False, alone[:-1]])
         whole, found = np.ones(len(parts), bool), []
         for start, stop in zip(cuts.tolist(), [*cuts[1:].tolist(), len(parts)], strict=True):
@@ -202,19 +202,16 @@ def read_vocabularies(spark: SparkSession, byte_tokenizer: str | None = None, pi
 
 
 def groups(text: Column, vocabularies) -> Column:
-    """The groups of a text's tokens in order, as array<struct<a: array<int>, b: array<int>>>."""
+    """The groups of a text's tokens in order, as ``a1,a2|b1;a3|b2,b3``: the ids of both sides. Empty without tokens."""
 
     @F.arrow_udf("string")
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = built(*vocabularies.value)
         for batch in batches:
-            yield pa.array([t for part in by_size(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), 0, SLICE) for t in documents(aligner, part.column(0))[1]], pa.string())
+            pieces = by_size(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), 0, SLICE)
+            yield pa.array([t for piece in pieces for t in documents(aligner, piece.column(0))[1]], pa.string())
 
-    def ids(listed: Column) -> Column:
-        return F.split(listed, ",").cast("array<int>")
-
-    listed = F.filter(F.split(aligned(text), ";"), lambda g: g != "")
-    return F.transform(listed, lambda g: F.struct(ids(F.split_part(g, F.lit("|"), F.lit(1))).alias("a"), ids(F.split_part(g, F.lit("|"), F.lit(2))).alias("b")))
+    return aligned(text)
 
 
 def documents(aligner: Aligner, texts: pa.Array) -> tuple[dict[str, np.ndarray], list[str]]:
