@@ -3,6 +3,7 @@
     python -m barforge query minute_candles --data /export --out /out/candles
     python -m barforge refresh --warehouse /wh --database market --as-of 2025-11-17T00:00:00
     python -m barforge backfill --warehouse /wh --pages /export --start-ms ... --end-ms ...
+    python -m barforge backfill --warehouse /wh --url https://<api>/klines --symbols ORBXUSDT VELQUSDT --start-ms ... --end-ms ...
     python -m barforge ingest --warehouse /wh --landing /landing/records --checkpoint /cp/ingest
     python -m barforge compact --warehouse /wh --table trades --dates 2025-11-10 2025-11-11
 """
@@ -38,7 +39,11 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--warehouse", required=True)
         s.add_argument("--database", default="market")
     sub.choices["refresh"].add_argument("--as-of", required=True)
-    sub.choices["backfill"].add_argument("--pages", required=True, help="folder holding kline_pages.parquet")
+    origin = sub.choices["backfill"].add_mutually_exclusive_group(required=True)
+    origin.add_argument("--pages", help="folder holding kline_pages.parquet, the responses stored earlier")
+    origin.add_argument("--url", help="address of the exchange's kline endpoint")
+    origin.add_argument("--fetcher", help="module:function that returns a page, for other kinds of endpoint")
+    sub.choices["backfill"].add_argument("--symbols", nargs="+", help="default: all stored symbols, or the core ones for an endpoint")
     sub.choices["backfill"].add_argument("--start-ms", type=int, required=True)
     sub.choices["backfill"].add_argument("--end-ms", type=int, required=True)
     sub.choices["ingest"].add_argument("--landing", required=True, help="folder of landed topic record files")
@@ -60,8 +65,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     if args.command == "refresh":
         jobs.refresh_cycle(wh, args.as_of).show(truncate=False)
     elif args.command == "backfill":
-        pages = read_table(spark, args.pages, "kline_pages")
-        jobs.backfill_candles(wh, pages, None, args.start_ms, args.end_ms).show(truncate=False)
+        if args.pages:
+            pages = read_table(spark, args.pages, "kline_pages")
+            counts = jobs.backfill_candles(wh, pages, args.symbols, args.start_ms, args.end_ms)
+        else:
+            origin = {"url": args.url} if args.url else {"fetcher": args.fetcher}
+            symbols = args.symbols or schemas.CORE_SYMBOLS
+            counts = jobs.backfill_from_endpoint(wh, symbols, args.start_ms, args.end_ms, **origin)
+        counts.show(counts.count(), truncate=False)
     elif args.command == "ingest":
         from barforge.streaming import ingest
         from barforge.streaming.common import file_stream

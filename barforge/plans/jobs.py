@@ -20,6 +20,7 @@ from barforge.operators import bars, dedup, klines, merge, rollups, volume
 from barforge.plans.trade_store import refresh_trade_bars, store_trades
 from barforge.session import materialize
 from barforge.sources import klines as klines_src
+from barforge.sources.kline_fetch import scan_klines
 from barforge.sources.records import ARRIVAL_ORDER, valid_trades
 from barforge.sources.warehouse import Warehouse
 
@@ -233,6 +234,20 @@ def backfill_candles(
     return audit
 
 
+def backfill_from_endpoint(
+    wh: Warehouse, symbols: Iterable[str], start_ms: int, end_ms: int, factor: float = bars.HIGH_VOLUME_FACTOR, **source: str | int,
+) -> DataFrame:
+    """Request the klines of ``symbols`` in ``[start_ms, end_ms)`` from an endpoint and backfill ``candles_1m`` with them.
+
+    ``source`` holds the options of :func:`barforge.sources.kline_fetch.scan_klines`: ``url``, or ``fetcher`` for
+    another way to get a page. Slices of all symbols are fetched in parallel. A refused symbol keeps its
+    stored candles and stops no other. Returns the accounting per symbol: data, empty and error pages, klines.
+    """
+    # Stored at once: reading the source again would request every page again.
+    pages = materialize(scan_klines(wh.spark, list(symbols), start_ms, end_ms, **source))
+    return backfill_candles(wh, pages, None, start_ms, end_ms, factor)
+
+
 # --- dimension -----------------------------------------------------------------------
 
 
