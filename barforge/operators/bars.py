@@ -12,6 +12,8 @@ Both come from ``operators.sequence``, which keeps a hot symbol spread over many
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,14 +102,19 @@ def candles_from_bars(
             "_volume_n": F.col("total_volume").isNotNull().cast("long"),
         },
     )
+    return with_measures(seq, [c for c in bars.columns if c not in schemas.CANDLE_COLUMNS], factor, change_places)
+
+
+def with_measures(bars: DataFrame, extra: Sequence[str] = (), factor: float = HIGH_VOLUME_FACTOR, change_places: int = CHANGE_PLACES) -> DataFrame:
+    """Candles from bars that carry ``_prev.close_price`` of their symbol's previous bar and the sum and number of its volumes (``_volume_sum``, ``_volume_n``)."""
     mean_volume = F.try_divide(F.col("_volume_sum"), F.col("_volume_n"))
-    return seq.select(
+    return bars.select(
         *schemas.BAR_COLUMNS,
         change_pct(
             F.col("close_price"), F.col("_prev.close_price"), lambda c: round_half_away(c, change_places)
         ).alias("price_change_pct"),
         high_volume(F.col("total_volume"), mean_volume, factor).alias("is_high_volume"),
-        *[c for c in bars.columns if c not in schemas.CANDLE_COLUMNS],
+        *extra,
     )
 
 

@@ -6,6 +6,8 @@ trades therefore goes through ``store_trades``; the first restatement fills the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +23,35 @@ def build_trade_bars(wh: Warehouse) -> None:
         wh.overwrite_dates("trade_bars", bars.minute_trade_bars(wh.read("trades")))
 
 
-def refresh_trade_bars(wh: Warehouse, touching: DataFrame) -> None:
-    """Rebuild, from the stored trades, the bars of the (symbol, minute) pairs that the
-    trades ``touching`` fall in. Does nothing while ``trade_bars`` is empty."""
-    if not wh.dates("trade_bars"):
-        return
+def rebuilt_bars(wh: Warehouse, touching: DataFrame) -> DataFrame:
+    """The bars of the (symbol, minute) pairs that the trades ``touching`` fall in, built from the
+    stored trades of their dates."""
     minute = F.date_trunc("minute", "trade_time")
     touched = materialize(
         touching.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull())
         .select("symbol", minute.alias("candle_time")).distinct()
     )
-    dates = sorted(r["d"] for r in touched.select(F.to_date("candle_time").alias("d")).distinct().collect())
-    if not dates:
-        return
-    trades = wh.read_dates("trades", dates).withColumn("candle_time", minute)
-    rebuilt = bars.minute_trade_bars(trades.join(touched, schemas.CANDLE_KEY, "left_semi"))
-    kept = wh.read_dates("trade_bars", dates).join(touched, schemas.CANDLE_KEY, "left_anti")
-    wh.overwrite_dates("trade_bars", kept.unionByName(rebuilt))
+    trades = wh.read_dates("trades", bar_dates(touched)).withColumn("candle_time", minute)
+    return materialize(bars.minute_trade_bars(trades.join(touched, schemas.CANDLE_KEY, "left_semi")))
+
+
+def bar_dates(keyed: DataFrame) -> list[dt.date]:
+    """The dates of ``candle_time``, one small row each."""
+    return sorted(r["d"] for r in keyed.select(F.to_date("candle_time").alias("d")).distinct().collect())
+
+
+def replace_bars(wh: Warehouse, rebuilt: DataFrame) -> None:
+    """Put the (stored) bars ``rebuilt`` in the place of those with the same keys."""
+    if dates := bar_dates(rebuilt):
+        kept = wh.read_dates("trade_bars", dates).join(rebuilt, schemas.CANDLE_KEY, "left_anti")
+        wh.overwrite_dates("trade_bars", kept.unionByName(rebuilt))
+
+
+def refresh_trade_bars(wh: Warehouse, touching: DataFrame) -> None:
+    """Rebuild, from the stored trades, the bars of the (symbol, minute) pairs that the
+    trades ``touching`` fall in. Does nothing while ``trade_bars`` is empty."""
+    if wh.dates("trade_bars"):
+        replace_bars(wh, rebuilt_bars(wh, touching))
 
 
 def store_trades(wh: Warehouse, new: DataFrame, batch: DataFrame) -> None:

@@ -7,7 +7,7 @@ later copies out. A replayed batch therefore appends nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,13 @@ BATCH_COUNTS = "batch_id long, records long, invalid long, valid long, appended
 def ingest_batch(
     wh: Warehouse, records: DataFrame, quarantine_folder: str | None, batch_id: int,
     key: Sequence[str] = schemas.TRADE_KEY, metrics_folder: str | None = None,
+    store: Callable[[Warehouse, DataFrame, DataFrame], None] = store_trades,
 ) -> DataFrame:
     """Store the new trades of one batch of topic records; quarantine undecodable
     records; with ``metrics_folder``, write the batch's counts (records, invalid,
-    valid, appended) there. Returns the appended trades (checkpointed)."""
+    valid, appended) there. Returns the appended trades (checkpointed).
+
+    ``store`` gets the new trades and all valid ones, both with their arrival columns."""
     decoded = decode_trade_records(records).select(*CARRIED, "value", "_d").persist()
     try:
         if metrics_folder:
@@ -47,8 +50,8 @@ def ingest_batch(
         valid = J.keep_rows(decoded, "_d", lambda d: d["is_valid"], CARRIED)
         valid = valid.select(*ARRIVAL_ORDER, *schemas.TRADE_COLUMNS)
         new = dedup.new_first_arrivals(valid, wh.read("trades"), list(key), ARRIVAL_ORDER)
-        new = materialize(new.select(*schemas.TRADE_COLUMNS))
-        store_trades(wh, new, valid)
+        new = materialize(new)
+        store(wh, new, valid)
     finally:
         decoded.unpersist()
     if metrics_folder:
@@ -56,7 +59,7 @@ def ingest_batch(
         row = [(int(batch_id), seen["n"], seen["n"] - seen["v"], seen["v"], appended)]
         counts = wh.spark.createDataFrame(row, BATCH_COUNTS).drop("batch_id")
         write_batch(counts, metrics_folder, batch_id)
-    return new
+    return new.select(*schemas.TRADE_COLUMNS)
 
 
 def ingest_trade_topic(
