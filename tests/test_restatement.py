@@ -1,4 +1,4 @@
-"""Restated candles follow the hours in which trades arrived, and nothing else changes."""
+"""Restated candles and closed bars follow the hours in which trades arrived, however the stream is cut."""
 
 import datetime as dt
 import json
@@ -10,6 +10,8 @@ from barforge import schemas
 from barforge.operators import bars
 from barforge.sources.warehouse import Warehouse
 from barforge.streaming import restate
+from barforge.streaming.bars import close_bars
+from barforge.streaming.common import read_batches
 
 START = dt.datetime(2024, 1, 1)
 
@@ -83,3 +85,30 @@ def test_a_redelivered_trade_changes_no_candle(spark):
     again = [(START, r.asDict()) for r in again.collect()]
     assert restate.restate_batch(wh, records_of(spark, list(enumerate(again, 1))), None, 0) is None
     assert candles_of(wh) == before
+
+
+def test_closed_bars_equal_a_plain_replay_for_any_batches(spark, tmp_path):
+    topic = list(enumerate(made_up_topic()))
+    hour_of = [arrival.replace(minute=0, second=0) for _, (arrival, _) in topic]
+    hours = sorted(set(hour_of))
+    lateness = dt.timedelta(hours=3)
+
+    counted, latest = {}, None
+    for hour in hours:
+        some = [(trade | {"at": dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=trade["trade_time"])}) for (i, (_, trade)), h in zip(topic, hour_of, strict=True) if h == hour and i % 50]
+        for trade in some:
+            if latest is None or trade["at"] > latest - lateness:
+                counted.setdefault((trade["symbol"], trade["trade_id"]), trade)
+        latest = max([t["at"] for t in some] + ([latest] if latest else []))
+    final = (latest - lateness).replace(second=0)
+    rows = [(t["trade_id"], t["symbol"], t["price"], t["quantity"], t["at"], False) for t in counted.values() if t["at"] < final]
+    want = sorted(map(tuple, bars.minute_trade_bars(spark.createDataFrame(rows, schemas.TRADES)).collect()))
+    assert 20 < len(want) and len(rows) < len(counted) < 200
+
+    for name, cuts in (("whole", [hours]), ("cut", [hours[:1], hours[1:3], hours[3:]])):
+        state, out = f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/bars"
+        for batch_id, some in enumerate(cuts):
+            records = records_of(spark, [x for x, h in zip(topic, hour_of, strict=True) if h in some])
+            for _ in range(1 + (batch_id == 1)):  # the second batch is replayed, as after a failure
+                close_bars(records, state, out, batch_id, int(lateness.total_seconds()))
+        assert sorted(map(tuple, read_batches(spark, out, schemas.TRADE_BARS).collect())) == want
