@@ -18,7 +18,7 @@ from barforge import schemas
 from barforge.functions.timekeys import retention_cutoff, ts_literal
 from barforge.operators import bars, dedup, klines, merge, rollups, volume
 from barforge.plans.trade_store import refresh_trade_bars, store_trades
-from barforge.session import materialize
+from barforge.session import Intermediates, materialize
 from barforge.sources import klines as klines_src
 from barforge.sources.kline_fetch import scan_klines
 from barforge.sources.records import ARRIVAL_ORDER, valid_trades
@@ -37,6 +37,7 @@ def _distinct_dates(df: DataFrame, time_col: str) -> list[dt.date]:
 # --- candle upsert -----------------------------------------------------------------
 
 
+@Intermediates()
 def upsert_candles(wh: Warehouse, incoming: DataFrame) -> dict[str, int]:
     """Merge candles into ``candles_1m``: new keys are inserted; existing keys keep the
     stored open_price and take the other nine measures, NULLs included.
@@ -73,6 +74,7 @@ def upsert_candles(wh: Warehouse, incoming: DataFrame) -> dict[str, int]:
     return {k: int(counts[k] or 0) for k in ("upserted", "inserted", "updated")}
 
 
+@Intermediates()
 def reflag_high_volume(wh: Warehouse, factor: float = bars.HIGH_VOLUME_FACTOR) -> int:
     """Recompute ``is_high_volume`` on every stored candle against its symbol's mean
     minute volume over the whole table, and write the flags back.
@@ -96,6 +98,7 @@ def reflag_high_volume(wh: Warehouse, factor: float = bars.HIGH_VOLUME_FACTOR) -
 # --- retention ---------------------------------------------------------------------
 
 
+@Intermediates()
 def _expire(wh: Warehouse, table: str, time_col: str, cutoff: dt.datetime) -> int:
     """Delete rows with ``time_col < cutoff`` (NULL times stay): whole dates before the
     cutoff's date are dropped, the cutoff's own date is rewritten. Returns rows removed."""
@@ -126,6 +129,7 @@ def _expire(wh: Warehouse, table: str, time_col: str, cutoff: dt.datetime) -> in
     return int(removed)
 
 
+@Intermediates()
 def expire_trades(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> int:
     """Drop stored trades older than ``as_of - keep`` and their bars; returns trades removed."""
     cutoff = retention_cutoff(as_of, keep)
@@ -161,6 +165,7 @@ def publish_hourly_view(wh: Warehouse, view: str = HOURLY_VIEW) -> DataFrame:
 # --- refresh cycle -------------------------------------------------------------------
 
 
+@Intermediates()
 def refresh_cycle(wh: Warehouse, as_of, keep: dt.timedelta = RETENTION) -> DataFrame:
     """Expire trades and candles with one cutoff, rebuild minute candles from the
     surviving trades, upsert them and republish the hourly view.
@@ -226,11 +231,12 @@ def backfill_candles(
 
     Returns the page accounting per symbol (data, empty and error pages, klines).
     """
-    exploded = materialize(klines_src.explode_pages(pages))
-    audit = materialize(klines.audit_exploded(exploded))
-    scanned = klines_src.scan_exploded(exploded, symbols, start_ms, end_ms)
-    upsert_candles(wh, klines.derive_kline_metrics(scanned))
-    reflag_high_volume(wh, factor)
+    with Intermediates() as stored:
+        exploded = materialize(klines_src.explode_pages(pages))
+        audit = stored.keep(materialize(klines.audit_exploded(exploded)))
+        scanned = klines_src.scan_exploded(exploded, symbols, start_ms, end_ms)
+        upsert_candles(wh, klines.derive_kline_metrics(scanned))
+        reflag_high_volume(wh, factor)
     return audit
 
 
@@ -244,13 +250,15 @@ def backfill_from_endpoint(
     stored candles and stops no other. Returns the accounting per symbol: data, empty and error pages, klines.
     """
     # Stored at once: reading the source again would request every page again.
-    pages = materialize(scan_klines(wh.spark, list(symbols), start_ms, end_ms, **source))
-    return backfill_candles(wh, pages, None, start_ms, end_ms, factor)
+    with Intermediates() as stored:
+        pages = materialize(scan_klines(wh.spark, list(symbols), start_ms, end_ms, **source))
+        return stored.keep(backfill_candles(wh, pages, None, start_ms, end_ms, factor))
 
 
 # --- dimension -----------------------------------------------------------------------
 
 
+@Intermediates()
 def seed_assets(wh: Warehouse, rows: Iterable[tuple[str, str]] = tuple(schemas.CORE_ASSETS)) -> int:
     """Add seed (symbol, name) rows whose symbol matches no stored symbol exactly;
     existing rows stay as they are. Returns rows added."""
@@ -306,6 +314,7 @@ def append_new_trades(wh: Warehouse, records: DataFrame, key=("trade_id",)) -> D
 # --- maintenance -------------------------------------------------------------------
 
 
+@Intermediates()
 def compact(wh: Warehouse, table: str, dates: list[dt.date]) -> None:
     """Rewrite the given dates of a fact table as a few files clustered by (symbol, time).
 

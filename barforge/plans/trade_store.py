@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.operators import bars
-from barforge.session import materialize
+from barforge.session import Intermediates, materialize
 from barforge.sources.warehouse import Warehouse
 
 
@@ -47,6 +47,7 @@ def replace_bars(wh: Warehouse, rebuilt: DataFrame) -> None:
         wh.overwrite_dates("trade_bars", kept.unionByName(rebuilt))
 
 
+@Intermediates()
 def refresh_trade_bars(wh: Warehouse, touching: DataFrame) -> None:
     """Rebuild, from the stored trades, the bars of the (symbol, minute) pairs that the
     trades ``touching`` fall in. Does nothing while ``trade_bars`` is empty."""

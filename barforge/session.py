@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import ContextDecorator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,6 +42,56 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+class Intermediates(ContextDecorator):
+    """Deletes the tables that :func:`materialize` writes within it, once they are used up.
+
+    For a block, or as a decorator for a job that returns plain values: a DataFrame that still reads
+    such a table has to be kept. Only folders that this process wrote itself are deleted.
+    """
+
+    _open = threading.local()
+
+    def __init__(self):
+        self.made: list[DataFrame] = []
+
+    def _recreate_cm(self):
+        return type(self)()
+
+    def __enter__(self) -> Intermediates:
+        self._stack().append(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._stack().remove(self)
+        self.delete(*self.made)
+
+    @classmethod
+    def _stack(cls) -> list[Intermediates]:
+        if not hasattr(cls._open, "stack"):
+            cls._open.stack = []
+        return cls._open.stack
+
+    @classmethod
+    def add(cls, stored: DataFrame) -> None:
+        if cls._stack():
+            cls._stack()[-1].made.append(stored)
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Leaves a table to the block around this one, or for good."""
+        self.made = [x for x in self.made if x is not stored]
+        outer = [x for x in self._stack() if x is not self]
+        if outer:
+            outer[-1].made.append(stored)
+        return stored
+
+    def delete(self, *stored: DataFrame) -> None:
+        """Deletes tables before the block ends."""
+        for df in stored:
+            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df.stored_in)
+            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        self.made = [x for x in self.made if not any(x is df for df in stored)]
+
+
 def materialize(df):
     """Write ``df`` once as Parquet to a new folder under the shared checkpoint folder
     and read it from there.
@@ -48,9 +100,13 @@ def materialize(df):
     of an aggregate) and to cut lineage before a table is overwritten; a lost
     executor then re-reads the files instead of recomputing the inputs. Parquet keeps
     the data columnar and compressed, later reads prune its columns, and the planner
-    sees its real size when choosing join strategies.
+    sees its real size when choosing join strategies. The folder stays unless the call
+    stands within :class:`Intermediates`.
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, "materialized")
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    stored.stored_in = folder
+    Intermediates.add(stored)
+    return stored

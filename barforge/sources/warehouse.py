@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.session import fresh_folder, materialize, use_utc
+from barforge.session import Intermediates, fresh_folder, materialize, use_utc
 from barforge.sources.tables import read_table
 
 TABLES = ("trades", "candles_1m", "assets")
@@ -140,6 +140,7 @@ class Warehouse:
         """Append rows."""
         self._with_partition(table, df).write.insertInto(self.name(table), overwrite=False)
 
+    @Intermediates()
     def overwrite_dates(self, table: str, df: DataFrame, checkpointed: bool = False) -> None:
         """Replace the storage dates that ``df`` has rows for with those rows; other dates
         stay untouched. ``df`` is checkpointed first (unless the caller already did), so
@@ -157,6 +158,7 @@ class Warehouse:
         # No explicit count: adaptive execution sizes the ranges from the data.
         return rows.repartitionByRange(part, "symbol", source).sortWithinPartitions(part, "symbol", source)
 
+    @Intermediates()
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (checkpointed first)."""
         rows = materialize(self._with_partition(table, df))

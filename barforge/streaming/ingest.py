@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barforge import schemas
 from barforge.operators import dedup
 from barforge.plans.trade_store import store_trades
-from barforge.session import materialize
+from barforge.session import Intermediates, materialize
 from barforge.sources import frames as frames_src
 from barforge.sources.records import ARRIVAL_ORDER, CARRIED, decode_trade_records
 from barforge.sources.warehouse import Warehouse
@@ -71,6 +71,7 @@ def ingest_trade_topic(
     micro-batch also writes its counts there."""
     wh.ensure_tables()
 
+    @Intermediates()
     def store(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(wh, batch, quarantine_folder, batch_id, key, metrics_folder)
 
@@ -97,6 +98,7 @@ def live_trades_from_frames(
     stored once per trade_id, first arrival (received_at, frame_seq) winning."""
     wh.ensure_tables()
 
+    @Intermediates()
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = frames_src.classify_frames(batch).persist()
         try:
@@ -125,6 +127,7 @@ def capture_stream(
     orders a topic dump by arrival first."""
     wh.ensure_tables()
 
+    @Intermediates()
     def store(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(wh, batch, quarantine_folder, batch_id)
 

@@ -24,7 +24,7 @@ from barforge import schemas
 from barforge.operators import bars
 from barforge.plans.jobs import upsert_candles
 from barforge.plans.trade_store import bar_dates, build_trade_bars, rebuilt_bars, replace_bars
-from barforge.session import materialize
+from barforge.session import Intermediates, materialize
 from barforge.sources.warehouse import Warehouse
 from barforge.streaming.common import run_to_end
 from barforge.streaming.ingest import ingest_batch
@@ -143,6 +143,14 @@ def restate_late_trades(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         nonlocal known
-        known = restate_batch(wh, batch, quarantine_folder, batch_id, factor, known)
+        with Intermediates() as stored:
+            after = restate_batch(wh, batch, quarantine_folder, batch_id, factor, known)
+            if after is not known:
+                stored.keep(after)
+                if known is not None:
+                    stored.delete(known)
+                known = after
 
     run_to_end(records_stream.writeStream.foreachBatch(run), checkpoint)
+    if known is not None:
+        Intermediates().delete(known)
