@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm.columns import text_key, unused
-from barforge.session import materialize
+from barforge.session import Intermediates, materialize
 
 #: In possessive form, so that long runs are read once. A local part starts where no address character precedes it
 #: or where the last match ended; card digits start and end a whole run of digits and single separators.
@@ -121,38 +121,44 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8,
     as revealing where its mutual information with the entity reaches the share ``disclosure`` of the
     entity's information content, over at least ``support`` different texts that hold both.
     """
-    total = found.count()
-
-    def reveals(n_both: Column) -> Column:
-        information = F.log(F.lit(float(total)) * n_both / (F.col("n_term") * F.col("n_entity")))
-        return information >= disclosure * F.log(F.lit(total + 1.0) / F.col("n_entity"))
-
-    held = found.select("key", F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
-    held = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("copies")))
-    often = held.groupBy("entity").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_entity")).where(F.col("n_texts") >= support)
-    held = materialize(held.join(often.drop("n_texts"), "entity"))
-    most = held.agg(F.max("n_entity")).first()[0] or 1
-
-    # A term and an entity share at most as many texts as the rarer one has. What fails even by that count is too common.
-    counts = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
-    counts = counts.withColumn("n_entity", F.lit(most)).where((F.col("n_term") <= most) | reveals(F.col("n_entity"))).drop("n_entity")
-    beside = found.join(held.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
-    beside = materialize(beside.select("key", F.explode("words").alias("term")).join(counts, "term"))
-    pairs = held.join(beside, "key").where(reveals(F.least("n_term", "n_entity")))
-    pairs = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
-    revealing = materialize(pairs.where((F.col("n_texts") >= support) & reveals(F.col("n_both"))).select("term").distinct())
-
-    marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
-    marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
-    texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(marks, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("marks").alias("marks"))
-    # Stored, as the positions take several passes over the text between entities.
-    texts = materialize(texts.select("key", "marks", "text", entities(F.col("text")).alias("found")))
-    texts = materialize(texts.select("key", "marks", blanked(F.col("text"), F.col("found")).alias("text")))
-    spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.array_contains("marks", F.lower(x))))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(spelled, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    texts = materialize(texts.select("key", "text", pattern.alias("pattern")))
-    spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(F.lit("term").alias("kind"), F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
-    return materialize(texts.select("key", spans.alias("terms")))
+    with Intermediates() as stored:
+        total = found.count()
+
+        def reveals(n_both: Column) -> Column:
+            information = F.log(F.lit(float(total)) * n_both / (F.col("n_term") * F.col("n_entity")))
+            return information >= disclosure * F.log(F.lit(total + 1.0) / F.col("n_entity"))
+
+        held = found.select("key", F.explode(F.array_distinct(F.transform("entities", lambda s: s["value"]))).alias("entity"))
+        held = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("copies")))
+        often = held.groupBy("entity").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_entity")).where(F.col("n_texts") >= support)
+        held = materialize(held.join(often.drop("n_texts"), "entity"))
+        most = held.agg(F.max("n_entity")).first()[0] or 1
+
+        # A term and an entity share at most as many texts as the rarer one has. What fails even by that count is too common.
+        counts = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
+        counts = counts.withColumn("n_entity", F.lit(most)).where((F.col("n_term") <= most) | reveals(F.col("n_entity"))).drop("n_entity")
+        beside = found.join(held.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+        beside = materialize(beside.select("key", F.explode("words").alias("term")).join(counts, "term"))
+        pairs = held.join(beside, "key").where(reveals(F.least("n_term", "n_entity")))
+        pairs = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
+        revealing = materialize(pairs.where((F.col("n_texts") >= support) & reveals(F.col("n_both"))).select("term").distinct())
+        stored.delete(beside, held)
+
+        marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
+        marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
+        # Texts are filtered by the short keys first, so that those without such terms don't have to move.
+        keys = materialize(marks.select("key"))
+        texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(marks, "key")
+        # Stored, as the positions take several passes over the text between entities.
+        whole = materialize(texts.select("key", "marks", "text", entities(F.col("text")).alias("found")))
+        texts = materialize(whole.select("key", "marks", blanked(F.col("text"), F.col("found")).alias("text")))
+        stored.delete(whole, marks, keys)
+        spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.array_contains("marks", F.lower(x))))
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(spelled, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+        plain, texts = texts, materialize(texts.select("key", "text", pattern.alias("pattern")))
+        stored.delete(plain)
+        spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(F.lit("term").alias("kind"), F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
+        return stored.keep(materialize(texts.select("key", spans.alias("terms"))))
 
 
 def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -163,8 +169,11 @@ def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFram
     others = [c for c in docs.columns if c.lower() not in ("text", "entities", "terms")]
     key, words = unused(docs, "_text_key"), unused(docs, "_words")
     found = docs.select(*others, "text", text_key(F.col("text")).alias(key), entities(F.col("text")).alias("entities"))
-    found = materialize(found.withColumn(words, words_of(F.col("text"), F.col("entities"))).drop("text"))
-    terms = revealing_terms(docs, found.select(F.col(key).alias("key"), "entities", F.col(words).alias("words")), disclosure, support)
+    with Intermediates() as stored:
+        worded = materialize(found.withColumn(words, words_of(F.col("text"), F.col("entities"))).drop("text"))
+        terms = stored.keep(revealing_terms(docs, worded.select(F.col(key).alias("key"), "entities", F.col(words).alias("words")), disclosure, support))
+        # The words take most of the space and are used up.
+        found = stored.keep(materialize(worded.drop(words)))
     joined = found.join(terms.withColumnRenamed("key", key), key, "left")
     none = F.array().cast(SPANS)
     return joined.select(*others, "entities", F.coalesce("terms", none).alias("terms"))
@@ -173,10 +182,14 @@ def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFram
 def sanitise(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """``docs`` with entities and revealing terms in ``text`` replaced by their kind. Other columns and null texts stay."""
     keyed = docs.select("text").withColumns({"key": text_key(F.col("text")), "entities": entities(F.col("text"))})
-    found = materialize(keyed.withColumn("words", words_of(F.col("text"), F.col("entities"))).drop("text"))
-    terms = revealing_terms(docs, found, disclosure, support)
+    with Intermediates() as stored:
+        found = materialize(keyed.withColumn("words", words_of(F.col("text"), F.col("entities"))).drop("text"))
+        terms = revealing_terms(docs, found, disclosure, support)
+        # Places alone, which keeps the table small that all texts are joined with.
+        terms = stored.keep(materialize(terms.select("key", F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("places"))))
     # Entities are found again where they are masked, so that only the few texts with revealing terms need a join.
     key, marks = unused(docs, "_text_key"), unused(docs, "_terms")
-    changed = docs.withColumn(key, text_key(F.col("text"))).join(terms.select(F.col("key").alias(key), F.col("terms").alias(marks)), key, "left")
-    changed = changed.withColumn(marks, F.concat(entities(F.col("text")), F.coalesce(F.col(marks), F.array().cast(SPANS))))
+    changed = docs.withColumn(key, text_key(F.col("text"))).join(terms.select(F.col("key").alias(key), F.col("places").alias(marks)), key, "left")
+    spans = F.transform(marks, lambda s: F.struct(F.lit("term").alias("kind"), F.lit("").alias("value"), s["start"].alias("start"), s["end"].alias("end")))
+    changed = changed.withColumn(marks, F.concat(entities(F.col("text")), F.coalesce(spans, F.array().cast(SPANS))))
     return changed.withColumn("text", masked(F.col("text"), F.col(marks))).select(*docs.columns)
