@@ -137,12 +137,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8,
         # A term and an entity share at most as many texts as the rarer one has. What fails even by that count is too common.
         counts = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
         counts = counts.withColumn("n_entity", F.lit(most)).where((F.col("n_term") <= most) | reveals(F.col("n_entity"))).drop("n_entity")
-        beside = found.join(held.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+        # Stored by themselves, the short keys are a small table to join with.
+        holders = materialize(held.select("key").distinct())
+        beside = found.join(holders, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
         beside = materialize(beside.select("key", F.explode("words").alias("term")).join(counts, "term"))
         pairs = held.join(beside, "key").where(reveals(F.least("n_term", "n_entity")))
         pairs = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
         revealing = materialize(pairs.where((F.col("n_texts") >= support) & reveals(F.col("n_both"))).select("term").distinct())
-        stored.delete(beside, held)
+        stored.delete(beside, held, holders)
 
         marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
         marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
