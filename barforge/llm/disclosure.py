@@ -114,6 +114,23 @@ def words_of(text: Column, found: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(blanked(text, found), F.lit(TERM), F.lit(0)), F.lower))
 
 
+def with_membership(docs: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
+    """``docs`` with ``flag``: false only where their ``key`` is not in ``keys`` (key).
+
+    Every task gets a bitmap of hashed keys of at most 4 MB, however many keys there are. The more there are, the more rows are
+    flagged beside those that are in ``keys``; a join with these few decides. Texts without the flag need not move.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(2**25))
+
+    bucket, bits = unused(docs, "_bucket"), unused(docs, "_bits")
+    bitmap = keys.select(place("key").alias("at")).groupBy(F.bitmap_bucket_number("at").alias(bucket)).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias(bits))
+    at = F.bitmap_bit_position(place(key)).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col(bits), F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    joined = docs.withColumn(bucket, F.bitmap_bucket_number(place(key))).join(F.broadcast(bitmap), bucket, "left")
+    return joined.withColumn(flag, F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))).drop(bucket, bits)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """Spans of terms that reveal an entity, in all texts that hold them: key, terms (array<struct<kind, value, start, end>>).
 
@@ -148,13 +165,12 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8,
 
         marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
         marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
-        # Texts are filtered by the short keys first, so that those without such terms don't have to move.
-        keys = materialize(marks.select("key"))
-        texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(marks, "key")
+        texts = with_membership(docs.select(text_key(F.col("text")).alias("key"), "text"), "key", marks, "maybe").where("maybe")
+        texts = texts.groupBy("key").agg(F.first("text").alias("text")).join(marks, "key")
         # Stored, as the positions take several passes over the text between entities.
         whole = materialize(texts.select("key", "marks", "text", entities(F.col("text")).alias("found")))
         texts = materialize(whole.select("key", "marks", blanked(F.col("text"), F.col("found")).alias("text")))
-        stored.delete(whole, marks, keys)
+        stored.delete(whole, marks)
         spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.array_contains("marks", F.lower(x))))
         pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(spelled, "|"), F.lit(r")(?![\p{L}\p{N}])"))
         plain, texts = texts, materialize(texts.select("key", "text", pattern.alias("pattern")))
@@ -190,8 +206,11 @@ def sanitise(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> Data
         # Places alone, which keeps the table small that all texts are joined with.
         terms = stored.keep(materialize(terms.select("key", F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("places"))))
     # Entities are found again where they are masked, so that only the few texts with revealing terms need a join.
-    key, marks = unused(docs, "_text_key"), unused(docs, "_terms")
-    changed = docs.withColumn(key, text_key(F.col("text"))).join(terms.select(F.col("key").alias(key), F.col("places").alias(marks)), key, "left")
+    key, marks, maybe = (unused(docs, name) for name in ("_text_key", "_terms", "_maybe"))
+    places = terms.select(F.col("key").alias(key), F.col("places").alias(marks))
+    keyed = with_membership(docs.withColumn(key, text_key(F.col("text"))), key, terms, maybe)
+    found = keyed.where(maybe).join(places, key, "left")
     spans = F.transform(marks, lambda s: F.struct(F.lit("term").alias("kind"), F.lit("").alias("value"), s["start"].alias("start"), s["end"].alias("end")))
-    changed = changed.withColumn(marks, F.concat(entities(F.col("text")), F.coalesce(spans, F.array().cast(SPANS))))
+    found = found.withColumn(marks, F.concat(entities(F.col("text")), F.coalesce(spans, F.array().cast(SPANS))))
+    changed = found.unionByName(keyed.where(~F.col(maybe)).withColumn(marks, entities(F.col("text"))))
     return changed.withColumn("text", masked(F.col("text"), F.col(marks))).select(*docs.columns)

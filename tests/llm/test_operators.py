@@ -162,6 +162,15 @@ def test_personal_data_is_masked_with_the_terms_that_reveal_it(spark):
     assert [(s["kind"], s["start"]) for s in found["entities"]] == [("ip", texts[9].index("10.0.0.25;")), ("card", 5), ("phone", texts[9].index("+"))]
 
 
+def test_no_key_is_missed_by_the_bitmap(spark):
+    docs = spark.range(3000).select(F.struct(F.col("id").alias("a"), (F.col("id") * 7).alias("b")).alias("of"), "id")
+    keys = docs.where("id % 3 = 0").select(F.col("of").alias("key"))
+    flags = {r["id"]: r["maybe"] for r in disclosure.with_membership(docs, "of", keys, "maybe").collect()}
+    assert len(flags) == 3000 and all(flags[i] for i in range(0, 3000, 3))
+    assert sum(flags.values()) < 1010
+    assert not any(r["maybe"] for r in disclosure.with_membership(docs, "of", keys.limit(0), "maybe").collect())
+
+
 def test_revealing_terms_are_masked_wherever_they_stand(spark):
     rng = random.Random(5)
     filler = "please write again today about the green house by the water soon".split()
