@@ -131,6 +131,31 @@ def with_membership(docs: DataFrame, key: str, keys: DataFrame, flag: str) -> Da
     return joined.withColumn(flag, F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))).drop(bucket, bits)
 
 
+def bit_of(value: Column) -> Column:
+    """The place of a value among 2**22 bits."""
+    return F.pmod(F.xxhash64(value), F.lit(2**22))
+
+
+def hashed_bits(keys: DataFrame) -> Column:
+    """The bits of all values of ``key`` as one array of 65536 numbers, the same for every row."""
+    at = keys.select(bit_of(F.col("key")).alias("at"))
+    numbers = at.groupBy(F.shiftright("at", 6).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 AS int))")).alias("bits"))
+    every = keys.sparkSession.range(2**16).join(numbers, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("x"))
+    return every.agg(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["bits"])).scalar()
+
+
+def has_bit(bits: Column, value: Column) -> Column:
+    """False only where the value is not among those that made ``bits``."""
+    at = bit_of(value)
+    return F.getbit(F.element_at(bits, (F.shiftright(at, 6) + 1).cast("int")), (at % 64).cast("int")) == 1
+
+
+def computed(texts: DataFrame, **columns: Column | str) -> DataFrame:
+    """``key`` and new columns, each computed once however often later steps use it."""
+    row = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
+    return texts.select("key", F.inline(F.array(row)))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """Spans of terms that reveal an entity, in all texts that hold them: key, terms (array<struct<kind, value, start, end>>).
 
@@ -163,20 +188,21 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8,
         revealing = materialize(pairs.where((F.col("n_texts") >= support) & reveals(F.col("n_both"))).select("term").distinct())
         stored.delete(beside, held, holders)
 
-        marks = found.select("key", F.explode("words").alias("term")).join(revealing, "term", "left_semi")
-        marks = materialize(marks.groupBy("key").agg(F.collect_set("term").alias("marks")))
-        texts = with_membership(docs.select(text_key(F.col("text")).alias("key"), "text"), "key", marks, "maybe").where("maybe")
-        texts = texts.groupBy("key").agg(F.first("text").alias("text")).join(marks, "key")
-        # Stored, as the positions take several passes over the text between entities.
-        whole = materialize(texts.select("key", "marks", "text", entities(F.col("text")).alias("found")))
-        texts = materialize(whole.select("key", "marks", blanked(F.col("text"), F.col("found")).alias("text")))
-        stored.delete(whole, marks)
-        spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.array_contains("marks", F.lower(x))))
-        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(spelled, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-        plain, texts = texts, materialize(texts.select("key", "text", pattern.alias("pattern")))
-        stored.delete(plain)
-        spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(F.lit("term").alias("kind"), F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
-        return stored.keep(materialize(texts.select("key", spans.alias("terms"))))
+        terms = revealing.select(F.col("term").alias("key"))
+        holders = with_membership(found.select("key", F.explode("words").alias("term")), "term", terms, "maybe").where("maybe")
+        holders = materialize(holders.join(revealing, "term", "left_semi").select("key").distinct())
+        # Texts stay where they are read: each finds the words that may be revealing, and only their places move to be checked.
+        texts = with_membership(docs.select(text_key(F.col("text")).alias("key"), "text"), "key", holders, "maybe").where("maybe")
+        texts = computed(texts, text="text", found=entities(F.col("text")))
+        texts = computed(texts, text=blanked(F.col("text"), F.col("found"))).withColumn("bits", hashed_bits(terms))
+        spelled = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: has_bit(F.col("bits"), F.lower(x))))
+        texts = computed(texts, text="text", spelled=spelled).where(F.size("spelled") > 0)
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("spelled", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+        texts = computed(texts, text="text", pattern=pattern)
+        spans = texts.select("key", F.inline(located(F.col("text"), F.col("pattern")))).withColumn("term", F.lower("value"))
+        spans = spans.join(revealing, "term", "left_semi").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "term"))).alias("terms"))
+        spans = spans.select("key", F.transform("terms", lambda s: F.struct(F.lit("term").alias("kind"), s["term"].alias("value"), s["start"].alias("start"), s["end"].alias("end"))).alias("terms"))
+        return stored.keep(materialize(spans))
 
 
 def find(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
