@@ -45,6 +45,8 @@ MARKS = frozenset(
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]++|<""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PARTS = re.compile(r"[a-z]+")
+#: Class names that tell what else a page has, as in ``has-sidebar``.
+LAYOUT = re.compile(r"(?<![^\s])(?:has|with|without|no)[-_]\S*")
 WORD = re.compile(r"[^\W\d_]+")
 
 LONG, SHORT = 200, 70
@@ -64,7 +66,7 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order. Unclosed and wrongly nested tags are taken as browsers do, roughly: an end tag closes what is open inside."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each begins page furniture
+    stack: list[tuple[str, int]] = []  # open elements, and whether each begins page furniture (below 0: how many it takes back)
     bad = article = links = 0
     silent = ""
     blocks: list[Block] = []
@@ -109,7 +111,13 @@ def blocks_of(page: str) -> list[Block]:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 bad -= stack.pop()[1]  # these close the one before them
             names = " ".join(x for m in NAMES.findall(token[2]) for x in m if x).lower() if token[2] else ""
-            mark = name not in ("html", "body", "article", "main") and (name in FURNITURE and not (name == "header" and article) or bool(names) and not MARKS.isdisjoint(PARTS.findall(names)))
+            if name in ("html", "body") or name == "header" and article:
+                mark = 0
+            elif name in ("article", "main"):
+                # A form around an article is the whole page's, so it marks nothing inside.
+                mark = 0 if article else -sum(m for tag, m in stack if tag == "form")
+            else:
+                mark = int(name in FURNITURE or bool(names) and not MARKS.isdisjoint(PARTS.findall(LAYOUT.sub("", names))))
             stack.append((name, mark))
             bad += mark
             article += name in ("article", "main")

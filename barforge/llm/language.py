@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm import ngrams
+from barforge.llm.columns import unused
 
 BITS = 15
 ORDERS = range(1, 4)
@@ -167,8 +168,8 @@ def train(labelled: DataFrame, max_rows: int = 4000) -> LanguageModel:
     return LanguageModel(languages, idf, weights[:-1], weights[-1], fit_temperature(scores, labels[kept]))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole ``text`` alone.
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Adds the language and its probability (0 to 1) to ``docs`` under ``names``, from the whole ``text`` alone.
 
     Null texts and texts without a letter give ``und`` and 0. Columns of these names are replaced.
     """
@@ -179,8 +180,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names, sure = shared.value.predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["lang", "score"])
 
-    found = docs.withColumn("_language", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")
+    both = unused(docs, "_language")
+    found = docs.withColumn(both, predict("text"))
+    return found.withColumns({names[0]: F.col(both)["lang"], names[1]: F.col(both)["score"]}).drop(both)
 
 
 def held_out(key: Column) -> Column:

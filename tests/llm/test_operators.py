@@ -254,3 +254,19 @@ def test_top_scores_equal_brute_force(spark):
 def test_digest_of_no_ids(spark, tokenizer):
     row = documents(spark, [None]).select(F.sha2(bpe.encode(F.col("text"), tokenizer), 256).alias("d")).first()
     assert row["d"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_layout_classes_and_page_wide_forms_hide_no_article():
+    prose = "Many people walked to the river in the morning and they saw that it was high, so the path by the water was closed for all of them."
+    assert article.main_text(f'<div class="has-sidebar"><article><p>{prose}</p></article></div>') == prose
+    form = f'<form id="page"><nav>To the menu</nav><article><p>{prose}</p><form>{prose}</form></article><footer>{prose}</footer></form>'
+    assert article.main_text(form) == prose
+    assert article.main_text(f'<article><header class="entry-header"><h1>River</h1></header><p>{prose}</p></article>') == f"River\n{prose}"
+
+
+def test_language_stage_keeps_the_columns_of_documents(spark):
+    rows = [(i, "the cat and the dog" if i % 2 else "le chat et le chien", "en" if i % 2 else "fr", 7, "x", "y") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, _language string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
