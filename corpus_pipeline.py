@@ -21,8 +21,9 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a letter and those whose language the model can't tell (probability under 0.35)."""
-    scored = language.identify(docs, language.train(docs))
-    return scored.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.35)).select(*docs.columns)
+    predicted, sure = unused(docs, "_predicted"), unused(docs, "_sure")
+    scored = language.identify(docs, language.train(docs), (predicted, sure))
+    return scored.where((F.col(predicted) != language.UNKNOWN) & (F.col(sure) >= 0.35)).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
