@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.operators import anomaly, audits, bars, dedup, labels, merge, monitoring, outcomes, rollups, volume
+from barforge.operators import anomaly, audits, bars, dedup, labels, merge, monitoring, orders, outcomes, rollups, volume
 from barforge.operators import klines as klines_ops
 from barforge.plans import jobs
 from barforge.sources import frames as frames_src
@@ -280,3 +280,8 @@ def lost_trade_ranges(spark: SparkSession, folder: str) -> DataFrame:
     topic = records_src.valid_trades(read_table(spark, folder, "trade_records")).select(*columns)
     landed = frames_src.wire_to_trades(normalize_frames(spark, folder)).select(*columns)
     return monitoring.lost_trade_ranges(stored.unionByName(topic).unionByName(landed))
+
+
+def taker_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The market orders behind the stored trades: side, fills, value and how far each moved the price."""
+    return orders.taker_orders(read_table(spark, folder, "trades"))

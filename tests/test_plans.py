@@ -7,7 +7,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from barforge.operators.volume import with_symbol_mean_volume
 from barforge.plans import queries
+from barforge.sources.tables import read_table
 from barforge.sources.warehouse import Warehouse
 
 READ_ONLY = [
@@ -16,7 +18,7 @@ READ_ONLY = [
     "candle_integrity_audit", "stored_change_audit", "hourly_candles", "dashboard_series", "symbol_coverage",
     "read_trade_frames", "normalize_frames", "frame_rejects", "frame_candles", "decode_trade_records",
     "append_new_trades", "append_trades_symbol_key", "trade_id_collisions", "topic_redeliveries",
-    "feed_latency_quantiles", "approx_trade_counts", "run_counts", "volume_anomaly_model", "kline_gaps",
+    "feed_latency_quantiles", "approx_trade_counts", "run_counts", "volume_anomaly_model", "kline_gaps", "taker_orders",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -42,6 +44,11 @@ def test_trade_scan_is_pruned_and_filtered(spark, sf0001):
     assert "is_buyer_maker" not in scan
 
 
+def test_candles_get_means_without_a_shuffle(spark, sf0001):
+    plan = _plan(with_symbol_mean_volume(read_table(spark, sf0001, "candles_1m")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_date_reads_prune_partitions(spark, sf0001):
     wh = Warehouse.scratch(spark)
     wh.import_folder(sf0001, ("candles_1m",))
