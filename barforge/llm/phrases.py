@@ -62,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return materialize(docs.mapInArrow(indexed, f"rows array<long>, ids array<{kind}>, sizes array<long>, words array<binary>, counts binary, places binary"))
+    return materialize(docs.mapInArrow(indexed, f"rows array<long>, ids array<{kind}>, sizes array<long>, words array<binary>, counts binary, places binary"), large_rows=True)
 
 
 class Shard:

@@ -1,8 +1,11 @@
 """Stored intermediate tables are deleted once they are used up, and only these."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barforge.operators import bars
 from barforge.plans import jobs
@@ -52,3 +55,13 @@ def test_warehouse_jobs_leave_their_tables_only(spark, sf0001):
     jobs.reflag_high_volume(wh)
     assert jobs.refresh_cycle(wh, "2025-11-17T00:00:00").count() == 5
     assert stored(spark) == before
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    """Else the memory of a task that reads or writes them grows with their number."""
+    rows = spark.range(0, 12, 1, 1).select("id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 1_000).alias("text"))
+    with Intermediates():
+        stored_rows = materialize(rows, large_rows=True)
+        files = [pq.ParquetFile(f).metadata for f in Path(stored_rows.stored_in.removeprefix("file:")).glob("*.parquet")]
+        assert [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)] == [4, 4, 4]
+        assert stored_rows.where("length(text) = 64000").count() == 12
