@@ -279,7 +279,7 @@ def agreement(docs: DataFrame, vocabularies) -> DataFrame:
             yield pa.RecordBatch.from_pydict({c.split()[0]: lists[c.split()[0]] for c in schema.split(", ")})
 
     # One row per slice of documents. A pair stands once in each, however many of its documents hold it.
-    slices = materialize(docs.mapInArrow(aligned, schema).withColumn("slice", F.monotonically_increasing_id()))
+    slices = materialize(docs.mapInArrow(aligned, schema).withColumn("slice", F.monotonically_increasing_id()), large_rows=True)
     pairs = slices.select("slice", F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "pair")).select("slice", "place", "pair.pairs", "pair.held")
     counts = materialize(pairs.groupBy("pairs").agg(F.sum("held").alias("n")))
     a = F.shiftright("pairs", 32)
