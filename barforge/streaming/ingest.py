@@ -40,7 +40,8 @@ def ingest_batch(
     valid, appended) there. Returns the appended trades (checkpointed).
 
     ``store`` gets the new trades and all valid ones, both with their arrival columns."""
-    decoded = decode_trade_records(records).select(*CARRIED, "value", "_d").persist()
+    # Stored, not cached: a cached partition is as large as its uncompressed records.
+    decoded = materialize(decode_trade_records(records).select(*CARRIED, "value", "_d"))
     try:
         if metrics_folder:
             seen = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_d.is_valid")).alias("v")).first()
@@ -53,7 +54,7 @@ def ingest_batch(
         new = materialize(new)
         store(wh, new, valid)
     finally:
-        decoded.unpersist()
+        Intermediates().delete(decoded)
     if metrics_folder:
         appended = new.count()
         row = [(int(batch_id), seen["n"], seen["n"] - seen["v"], seen["v"], appended)]
