@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm import ngrams
+from barforge.llm import bpe, ngrams
 from barforge.llm.columns import unused
 
 BITS = 15
@@ -118,8 +118,8 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, holding = 0, np.zeros(1 << BITS, np.int64)
-        for batch in batches:
-            for group in ngrams.groups([t or "" for t in batch.column(0).to_pylist()]):
+        for texts in bpe.parts(batch.column(0) for batch in batches):
+            for group in ngrams.groups([t or "" for t in texts.to_pylist()]):
                 holding += (counts_of(group) > 0).sum(axis=0)
                 total += len(group)
         at = np.flatnonzero(holding)
@@ -151,9 +151,10 @@ def train(labelled: DataFrame, max_rows: int = 4000) -> LanguageModel:
     number = {k: i for i, k in enumerate(languages)}
 
     @F.arrow_udf("struct<at: array<int>, x: array<float>>")
-    def features(texts: pa.Array) -> pa.Array:
-        found = [(np.flatnonzero(row).astype(np.int32), row[row != 0]) for g in ngrams.groups(texts.to_pylist()) for row in ngrams.weighted(counts_of(g), idf)]
-        return pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32()))], names=["at", "x"])
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in bpe.parts(batches):
+            found = [(np.flatnonzero(row).astype(np.int32), row[row != 0]) for g in ngrams.groups(texts.to_pylist()) for row in ngrams.weighted(counts_of(g), idf)]
+            yield pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32()))], names=["at", "x"])
 
     for r in chosen.select("lang", features("text").alias("f")).toArrow().to_batches():
         at, x = r.column("f").field("at"), r.column("f").field("x")
@@ -176,9 +177,10 @@ def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("l
     shared = docs.sparkSession.sparkContext.broadcast(model)  # size set by BITS and the number of languages
 
     @F.arrow_udf("struct<lang: string, score: double>")
-    def predict(texts: pa.Array) -> pa.Array:
-        names, sure = shared.value.predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["lang", "score"])
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in bpe.parts(batches):
+            names, sure = shared.value.predict(texts.to_pylist())
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["lang", "score"])
 
     both = unused(docs, "_language")
     found = docs.withColumn(both, predict("text"))

@@ -80,6 +80,19 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs.limit(5), untaught).collect()} == {"und"}
 
 
+class CountsTexts:
+    """Stands in for a language model: the score is the number of texts that it was given at once."""
+
+    def predict(self, texts):
+        return ["en"] * len(texts), [float(len(texts))] * len(texts)
+
+
+def test_language_is_told_for_few_texts_at_once(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    scores = [r["score"] for r in language.identify(docs, CountsTexts()).collect()]
+    assert len(scores) == 3000 and max(scores) <= 256
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices(WORDS["en"].split(), k=60)) if i % 3 else "&&& ".join(rng.choices(WORDS["en"].upper().split(), k=60)), int(i % 3 > 0)) for i in range(300)]
