@@ -11,6 +11,7 @@ from barforge.operators.volume import with_symbol_mean_volume
 from barforge.plans import queries
 from barforge.sources.tables import read_table
 from barforge.sources.warehouse import Warehouse
+from barforge.streaming.bars import not_late
 
 READ_ONLY = [
     "minute_candles", "minute_trade_bars", "decode_klines", "scan_kline_range", "derive_kline_metrics",
@@ -49,6 +50,17 @@ def test_candles_get_means_without_a_shuffle(spark, sf0001):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_records_are_not_dealt_out_by_hour(spark):
+    valid = spark.range(100).select(F.timestamp_seconds(F.col("id").cast("long") % 5 * 3600).alias("hour"), F.col("id").alias("at"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a batch of unknown size
+    try:
+        plan = _plan(not_late(valid, None, 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_date_reads_prune_partitions(spark, sf0001):
     wh = Warehouse.scratch(spark)
     wh.import_folder(sf0001, ("candles_1m",))
