@@ -21,7 +21,7 @@ def run_day(wh: Warehouse, records: DataFrame, day: dt.date, quarantine_folder:
     start = dt.datetime.combine(day, dt.time())
     today = records.where(F.col("timestamp").between(jobs.ts_literal(start), jobs.ts_literal(start + dt.timedelta(days=1, microseconds=-1))))
     ingest_batch(wh, today, quarantine_folder, day.toordinal())
-    counts = jobs.refresh_cycle(wh, start + dt.timedelta(days=1), keep)
+    counts = jobs.refresh_cycle(wh, start + dt.timedelta(days=1), keep, keep_bars=True)
     return counts.select(F.lit(day).alias("day"), "step", "row_count")
 
 

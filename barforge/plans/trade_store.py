@@ -1,7 +1,7 @@
 """Storing trades together with the minute bars built from them.
 
 ``trade_bars`` is either empty or equal to the bars of all stored trades. Whatever adds
-trades therefore goes through ``store_trades``; the first restatement fills the table.
+trades therefore goes through ``store_trades``; the first restatement, or refresh that keeps bars, fills the table.
 """
 
 from __future__ import annotations

@@ -17,9 +17,8 @@ from barforge.operators import dedup
 from barforge.plans.trade_store import store_trades
 from barforge.session import Intermediates, materialize
 from barforge.sources import frames as frames_src
-from barforge.sources.records import ARRIVAL_ORDER, CARRIED, decode_trade_records
+from barforge.sources.records import ARRIVAL_ORDER, decode_trade_records
 from barforge.sources.warehouse import Warehouse
-from barforge.functions import json_members as J
 from barforge.functions.timekeys import from_epoch_ms
 from barforge.streaming.common import run_to_end, write_batch
 from barforge.streaming.publish import split_classified, to_records
@@ -40,16 +39,16 @@ def ingest_batch(
     valid, appended) there. Returns the appended trades (checkpointed).
 
     ``store`` gets the new trades and all valid ones, both with their arrival columns."""
-    # Stored, not cached: a cached partition is as large as its uncompressed records.
-    decoded = materialize(decode_trade_records(records).select(*CARRIED, "value", "_d"))
+    # Stored, not cached: a cached partition is as large as its uncompressed records. Only the quarantine needs keys and values.
+    invalid = ~F.col("_d.is_valid")
+    raw = [F.when(invalid, F.col(c)).alias(c) for c in ("key", "value")]
+    decoded = materialize(decode_trade_records(records).select(*ARRIVAL_ORDER, *raw, "_d"))
     try:
         if metrics_folder:
             seen = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_d.is_valid")).alias("v")).first()
         if quarantine_folder:
-            bad = J.keep_rows(decoded, "_d", lambda d: ~d["is_valid"], [*CARRIED, "value"])
-            write_batch(bad.select(*RECORD_QUARANTINE_COLUMNS), quarantine_folder, batch_id)
-        valid = J.keep_rows(decoded, "_d", lambda d: d["is_valid"], CARRIED)
-        valid = valid.select(*ARRIVAL_ORDER, *schemas.TRADE_COLUMNS)
+            write_batch(decoded.where(invalid).select(*RECORD_QUARANTINE_COLUMNS), quarantine_folder, batch_id)
+        valid = decoded.where("_d.is_valid").select(*ARRIVAL_ORDER, *[f"_d.{c}" for c in schemas.TRADE_COLUMNS])
         new = dedup.new_first_arrivals(valid, wh.read("trades"), list(key), ARRIVAL_ORDER)
         new = materialize(new)
         store(wh, new, valid)

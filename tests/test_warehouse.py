@@ -179,3 +179,32 @@ def test_days_run_in_one_warehouse(spark, sf0001, tmp_path):
         stored = candles[r["symbol"], r["candle_time"]]
         assert all(r[c] == stored[c] for c in schemas.CANDLE_COLUMNS if c != "open_price")
     assert wh.spark.table(wh.name(jobs.HOURLY_VIEW)).agg({"trade_count": "sum"}).first()[0] == sum(r["trade_count"] for r in candles.values())
+
+
+def test_daily_cycles_keep_bars(spark, tmp_path):
+    import json
+
+    from barforge.plans import operation
+
+    def record(trade_id, price, time, arrived):
+        """A made-up topic record."""
+        value = {"trade_id": trade_id, "symbol": "BTCUSDT", "price": price, "quantity": 1.0,
+                 "trade_time": int((time - dt.datetime(1970, 1, 1)).total_seconds() * 1000), "is_buyer_maker": True}
+        return (b"BTCUSDT", json.dumps(value).encode(), "spot-trades", 0, trade_id, arrived, 0)
+
+    day = dt.timedelta(days=1)
+    wh = _loaded(spark)
+    records = [
+        record(20, 105.0, t(0, 0) + day, t(0, 1) + day),
+        record(21, 90.0, t(0, 50), t(0, 1) + 2 * day),  # late, for a minute that has a bar
+        record(22, 106.0, t(0, 0) + 2 * day, t(0, 2) + 2 * day),
+        (b"BTCUSDT", b"made-up text, no trade", "spot-trades", 0, 23, t(0, 3) + 2 * day, 0),
+    ]
+    quarantine = str(tmp_path / "quarantine")
+    operation.run_days(wh, spark.createDataFrame(records, schemas.TRADE_RECORDS), quarantine)
+    trades = wh.read("trades")
+    assert sorted(map(str, wh.read("trade_bars").collect())) == sorted(map(str, bars.minute_trade_bars(trades).collect()))
+    built = [sorted(map(str, c.drop("open_price").collect())) for c in (wh.read("candles_1m"), bars.minute_candles(trades))]
+    assert built[0] == built[1]
+    bad = spark.read.option("recursiveFileLookup", True).parquet(quarantine).collect()
+    assert [(bytes(r["key"]), bytes(r["value"]), r["offset"]) for r in bad] == [(b"BTCUSDT", b"made-up text, no trade", 23)]
